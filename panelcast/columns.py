@@ -15,6 +15,10 @@ FOLD = "fold"
 MODEL = "model_name"
 LABEL = "label"
 PREDICTION = "prediction"
+PREDICTIONS = "predictions"
 
 PAIR = [SHOP, ITEM]
 MONTH_KEY = [BLOCK, SHOP, ITEM]
+
+# In the fold column, this value marks records that no model may learn from.
+HOLDOUT_FOLD = -1

@@ -1,10 +1,10 @@
-"""Regression trees chosen from histograms, shared by both boosters.
+"""A regression tree chosen from histograms, shared by both boosters.
 
-A histogram holds two sums per node, feature and bin: the rows' weight and their weighted gradient.
+A histogram holds sums per node, feature and bin: the rows' weight, then each of their gradients.
 Sums add up over any partitioning of the rows, so choosing splits never needs the rows themselves.
 
-When a node splits, its smaller side moves to a new node and the larger side keeps the old number.
-Only the rows that moved are summed again; the rest follows by subtraction.
+A tree is a list of splits. At each, the smaller side moves to a new node and the larger side keeps
+the old number. Only the rows that moved are summed again; the rest follows by subtraction.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,110 +12,94 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Bins are numbered in one byte, and nodes in two.
 MAX_BINS = 255
+MAX_DEPTH = 16
 MIN_GAIN = 1e-12
 
 
-class Level(NamedTuple):
-    """Splits by node: rows whose bin of ``feature`` is within ``low..high`` move on to ``child``."""
+class Split(NamedTuple):
+    """Of the rows in ``node``, those up to ``last_bin`` of ``feature``, or those beyond, go to ``child``."""
 
-    feature: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    child: np.ndarray
+    node: int
+    feature: int
+    last_bin: int
+    left_moves: bool
+    child: int
 
 
-class Limits(NamedTuple):
-    """When to stop splitting, with one entry for each of the trees that grow together."""
+def move(bins: np.ndarray, nodes: np.ndarray, splits: Sequence[Split]) -> None:
+    """Apply splits to the rows' ``nodes`` in place. ``bins`` is an array of features by rows."""
+    for node, feature, last_bin, left_moves, child in splits:
+        moves = bins[feature] <= last_bin if left_moves else bins[feature] > last_bin
+        moves &= nodes == node
+        nodes += moves * np.uint16(child - node)
 
-    depth: np.ndarray
-    min_leaf: np.ndarray
-    min_split: np.ndarray
 
-
-def to_bins(features: np.ndarray, thresholds: Sequence[np.ndarray]) -> np.ndarray:
-    """From rows by features to features by rows, each value replaced by its bin."""
-    bins = [np.searchsorted(cuts, column) for cuts, column in zip(thresholds, features.T, strict=True)]
-    return np.array(bins, dtype=np.uint8)
-
-
-def descend(bins: np.ndarray, nodes: np.ndarray, level: Level) -> np.ndarray:
-    """Apply a level to ``nodes`` (trees by rows) in place; return the flat positions that moved."""
-    n_rows = bins.shape[1]
-    position = (level.feature * n_rows).take(nodes, mode="wrap")
-    position += np.arange(n_rows)
-    value = bins.take(position, mode="wrap")
-    inside = (value >= level.low.take(nodes, mode="wrap")) & (value <= level.high.take(nodes, mode="wrap"))
-    moved = np.flatnonzero(inside)
-    flat = nodes.reshape(-1)
-    flat[moved] = level.child[flat[moved]]
-    return moved
-
-
-def leaves(bins: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
-    """The node in which each row ends up in a single tree."""
-    nodes = np.zeros(bins.shape[1], dtype=np.intp)
-    for level in levels:
-        descend(bins, nodes, level)
+def leaves(bins: np.ndarray, splits: Sequence[Split]) -> np.ndarray:
+    """The node in which each row ends up."""
+    nodes = np.zeros(bins.shape[1], dtype=np.uint16)
+    move(bins, nodes, splits)
     return nodes
 
 
-def histograms(
-    bins: np.ndarray, nodes: np.ndarray, weight: np.ndarray, gradient: np.ndarray, shape: tuple[int, int]
-) -> np.ndarray:
-    """Sum weights and gradients to 2 by nodes by features by bins; ``shape`` is (nodes, bins)."""
-    n_nodes, n_bins = shape
-    sums = np.empty((2, n_nodes, len(bins), n_bins))
-    first_slot = nodes * n_bins
-    for feature, column in enumerate(bins):
-        slots = (first_slot + column).ravel()
-        sums[0, :, feature] = np.bincount(slots, weight.ravel(), n_nodes * n_bins).reshape(shape)
-        sums[1, :, feature] = np.bincount(slots, gradient.ravel(), n_nodes * n_bins).reshape(shape)
-    return sums
+def histograms(bins: np.ndarray, nodes: np.ndarray, values: np.ndarray, newest: range, n_bins: int) -> np.ndarray:
+    """Sum the weights and gradients in ``values`` to an array of values by ``newest`` nodes by features by bins."""
+    rows = np.flatnonzero((nodes >= newest.start) & (values[0] > 0))
+    first_slot = (nodes[rows].astype(np.intp) - newest.start) * n_bins
+    values = values.take(rows, axis=1, mode="wrap").astype(float, copy=False)
+    slots = bins.take(rows, axis=1, mode="wrap") + first_slot
+    sums = np.array([[np.bincount(slot, value, len(newest) * n_bins) for slot in slots] for value in values])
+    return sums.reshape(len(values), len(bins), len(newest), n_bins).swapaxes(1, 2).astype(float, copy=False)
 
 
 def grow(
-    roots: np.ndarray,
-    sum_new_nodes: Callable[[list[Level], range], np.ndarray],
-    limits: Limits,
+    root: np.ndarray,
+    sum_newest: Callable[[list[Split], range], np.ndarray],
+    depth: int,
+    min_leaf: int,
+    min_split: int = 2,
     l2: float = 0.0,
     draw_features: Callable[[int], np.ndarray] | None = None,
-) -> tuple[list[Level], np.ndarray]:
-    """Grow one tree per root histogram, level by level. Tree ``t`` starts at node ``t``.
+) -> tuple[list[Split], np.ndarray]:
+    """Grow a tree level by level from the histogram of all rows.
 
     Args:
-        sum_new_nodes: Given the levels so far, returns the histograms of the newest level's nodes.
+        sum_newest: Given the splits so far and the nodes that the last level added, returns the
+            histograms of those nodes.
         l2: Weight added to both sides of a split when judging it.
         draw_features: Given a number of nodes, returns for each the features that it may split on.
 
     Returns:
-        The levels, and every leaf's weight and gradient as an array of 2 by nodes.
+        The splits, and the leaves' sums as an array of values by nodes.
     """
-    sums, totals = roots, roots[:, :, 0].sum(axis=-1)
-    nodes = trees = np.arange(roots.shape[1])
-    smallest_split = np.maximum(limits.min_split, 2 * limits.min_leaf)
-    levels: list[Level] = []
-    while True:
-        is_open = (len(levels) < limits.depth[trees]) & (totals[0, nodes] >= smallest_split[trees])
+    sums, totals, nodes = root, root[:, :, 0].sum(axis=-1), np.arange(1)
+    splits: list[Split] = []
+    for _ in range(depth):
+        is_open = totals[0, nodes] >= max(min_split, 2 * min_leaf)
         if not is_open.any():
-            return levels, totals
-        if levels:
-            moved = sum_new_nodes(levels, range(totals.shape[1] - sums.shape[1], totals.shape[1]))
+            break
+        if splits:
+            moved = sum_newest(splits, range(totals.shape[1] - sums.shape[1], totals.shape[1]))
             sums = np.concatenate([sums - moved, moved], axis=1)
-        sums, nodes, trees = sums[:, is_open], nodes[is_open], trees[is_open]
+        sums, nodes = sums[:, is_open], nodes[is_open]
 
         allowed = draw_features(len(nodes)) if draw_features else None
-        gain, feature, last_bin, left = _best_splits(sums, limits.min_leaf[trees], l2, allowed)
-        worthwhile = gain > MIN_GAIN
-        if not worthwhile.any():
-            return levels, totals
-        sums, nodes, trees = sums[:, worthwhile], nodes[worthwhile], trees[worthwhile]
-        level, totals = _split(totals, nodes, feature[worthwhile], last_bin[worthwhile], left[:, worthwhile])
-        levels.append(level)
-        nodes, trees = np.concatenate([nodes, level.child[nodes]]), np.tile(trees, 2)
+        gain, feature, last_bin, left = _best_splits(sums, min_leaf, l2, allowed)
+        pays = gain > MIN_GAIN
+        sums, nodes, left = sums[:, pays], nodes[pays], left[:, pays]
+
+        right = totals[:, nodes] - left
+        left_moves, children = left[0] < right[0], totals.shape[1] + np.arange(len(nodes))
+        totals = np.concatenate([totals, np.where(left_moves, left, right)], axis=1)
+        totals[:, nodes] = np.where(left_moves, right, left)
+        fields = (nodes, feature[pays], last_bin[pays], left_moves, children)
+        splits += map(Split, *[field.tolist() for field in fields])
+        nodes = np.concatenate([nodes, children])
+    return splits, totals
 
 
-def _best_splits(sums: np.ndarray, min_leaf: np.ndarray, l2: float, allowed: np.ndarray | None):
+def _best_splits(sums: np.ndarray, min_leaf: int, l2: float, allowed: np.ndarray | None):
     """Per node: the best fall in squared error, its feature, last left bin and left-hand sums."""
     node = np.arange(sums.shape[1])
     if allowed is not None:
@@ -125,30 +109,10 @@ def _best_splits(sums: np.ndarray, min_leaf: np.ndarray, l2: float, allowed: np.
     right = whole - left
 
     def explained(side: np.ndarray) -> np.ndarray:
-        return side[1] ** 2 / np.maximum(side[0] + l2, 1.0)
+        return (side[1:] ** 2).sum(axis=0) / np.maximum(side[0] + l2, 1.0)
 
     gains = explained(left) + explained(right) - explained(whole)
-    gains *= np.minimum(left[0], right[0]) >= min_leaf[:, None, None]
+    gains *= np.minimum(left[0], right[0]) >= min_leaf
     choice, last_bin = np.divmod(gains.reshape(len(node), -1).argmax(axis=1), sums.shape[-1])
     feature = choice if allowed is None else allowed[node, choice]
     return gains[node, choice, last_bin], feature, last_bin, left[:, node, choice, last_bin]
-
-
-def _split(totals: np.ndarray, nodes: np.ndarray, feature: np.ndarray, last_bin: np.ndarray, left: np.ndarray):
-    """Move the smaller side of each of ``nodes`` to a new node; return the level and new totals."""
-    n_nodes = totals.shape[1]
-    right = totals[:, nodes] - left
-    left_moves = left[0] < right[0]
-    level = Level(
-        feature=np.zeros(n_nodes, dtype=np.intp),
-        low=np.full(n_nodes, MAX_BINS, dtype=np.uint8),
-        high=np.zeros(n_nodes, dtype=np.uint8),
-        child=np.arange(n_nodes),
-    )
-    level.feature[nodes] = feature
-    level.low[nodes] = np.where(left_moves, 0, last_bin + 1)
-    level.high[nodes] = np.where(left_moves, last_bin, MAX_BINS)
-    level.child[nodes] = n_nodes + np.arange(len(nodes))
-    totals = np.concatenate([totals, np.where(left_moves, left, right)], axis=1)
-    totals[:, nodes] = np.where(left_moves, right, left)
-    return level, totals

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.plans.record_scoring import fit_units_model
 from panelcast.queries import shared_sql as sql
-from panelcast.queries.records import modelling_records_in
+from panelcast.queries.records import cleaned_records
 from panelcast.sources.sales_lines import SalesLanding
 from panelcast.sources.scratch import scratch_folder
 from panelcast.sources.tables import Tables
@@ -81,7 +81,7 @@ SELECT *, least(greatest(prediction, 0), 20) AS item_cnt_month FROM latest
 def stream_record_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's error per month and shop, after it has scored all records as a stream."""
     inbox, output, checkpoint = _locations(spark)
-    model = fit_units_model(modelling_records_in(spark, data_dir))
+    model = fit_units_model(cleaned_records(spark, data_dir))
     history = Tables(spark, data_dir).sales()
     backfill(history, inbox, lambda sales: scoring.start_record_scoring(sales, model, output, checkpoint))
     return scoring.scoring_errors(spark, output)

@@ -18,8 +18,11 @@ from panelcast.sources.scratch import materialize
 
 def is_csv(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a CSV file or a folder of them."""
-    named_csv = location.rstrip("/").lower().endswith((".csv", ".csv.gz"))
-    return named_csv or bool(matching_names(spark, f"{location}/*.csv*"))
+    return _is_named_csv(location) or bool(matching_names(spark, f"{location}/*.csv*"))
+
+
+def _is_named_csv(location: str) -> bool:
+    return location.rstrip("/").lower().endswith((".csv", ".csv.gz"))
 
 
 def read_table(spark: SparkSession, location: str, schema: schemas.Schema) -> DataFrame:
@@ -30,9 +33,12 @@ def read_table(spark: SparkSession, location: str, schema: schemas.Schema) -> Da
 
 
 def write_table(rows: DataFrame, location: str) -> None:
-    """Replace ``location`` with a Parquet table that is marked once it is complete."""
-    writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(location)
+    """Replace ``location`` with a table: headed CSV if its name ends in ``.csv``, else Parquet."""
+    if _is_named_csv(location):
+        write_csv(rows, location)
+    else:
+        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(location)
 
 
 def read_written_table(spark: SparkSession, location: str, schema: schemas.Schema) -> DataFrame:
