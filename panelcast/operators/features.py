@@ -25,6 +25,12 @@ def series_window() -> WindowSpec:
     return Window.partitionBy(ITEM, SHOP).orderBy(BLOCK)
 
 
+def whole_group(keys: list[str]) -> WindowSpec:
+    """All rows with the same ``keys``. For an item or a pair, this needs no sort beyond the series order."""
+    order = [name for name in (ITEM, SHOP, BLOCK) if name not in keys]
+    return Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def with_history(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add next month's units and the rolling, lag and trend features to a gap-free panel."""
     series = series_window()
@@ -51,7 +57,7 @@ def with_features(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     The price extremes span all of an item's rows, zeros and later months included; see
     :func:`with_past_price_range` for extremes that cannot see the future.
     """
-    item = Window.partitionBy(ITEM)
+    item = whole_group([ITEM])
     price = F.col(PRICE)
     rows = with_history(by_item(panel), settings)
     rows = with_price_range(rows, price, F.min(price).over(item), F.max(price).over(item))

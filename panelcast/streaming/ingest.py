@@ -10,7 +10,9 @@ from panelcast.sources.sales_lines import OK, SalesLanding
 from panelcast.streaming.inbox import checkpointed
 
 
-def start_ingest(lines: DataFrame, landing: SalesLanding, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def start_ingest(
+    lines: DataFrame, landing: SalesLanding, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Parse each batch once, and add its good records and its bad lines to the landing."""
     return checkpointed(lines, checkpoint, interval).foreachBatch(landing.store_batch).start()
 
