@@ -13,6 +13,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(**fields: Column | float) -> Column:
+    """A struct of columns and constants."""
+    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+
+
 def is_finite(value: Column | str) -> Column:
     """False for null, NaN and both infinities. Spark sorts NaN above infinity."""
     value = as_column(value)

@@ -1,14 +1,20 @@
 """Sigma clipping of each item's prices, repeated until nothing more drops out.
 
-Equal prices are counted first. An item with few distinct prices then runs all its passes inside one
-row. An item with many is clipped by distributed passes, so no task has to hold its prices.
+Equal prices are counted first. What a pass keeps is always a range of prices, so an item's state is
+a few numbers: that range, the count ``n`` in it, and the ``sum`` and ``squares`` of the distances to
+a ``centre``. The centre is one of the kept prices, so the sums cannot cancel badly.
+
+An item with few distinct prices runs all its passes inside one row. An item with many is clipped by
+distributed passes, so no task has to hold its prices.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import ITEM, PRICE
-from panelcast.functions.numeric import is_finite
+from panelcast.functions.numeric import is_finite, named
 from panelcast.operators.joins import join_lookup
 from panelcast.sources.scratch import materialize
 
@@ -19,8 +25,10 @@ def clean_price_ranges(
     sales: DataFrame, sigmas: float = 3.0, max_prices_per_row: int = MAX_PRICES_PER_ROW
 ) -> DataFrame:
     """Per item: the records kept and removed, the passes that removed some, and the kept prices' range."""
+    if sigmas < 1:
+        raise ValueError("below one deviation, a pass could remove every price")
     priced = sales.where(F.col(ITEM).isNotNull() & is_finite(PRICE))
-    counts = materialize(priced.groupBy(ITEM, PRICE).agg(F.count("*").alias("n")), "price-counts")
+    counts = materialize(priced.groupBy(ITEM, PRICE).agg(F.count("*").alias("weight")), "price-counts")
     varied_items = counts.groupBy(ITEM).count().where(F.col("count") > max_prices_per_row).select(ITEM)
     if varied_items.isEmpty():
         clipped = _clip_within_rows(counts, sigmas)
@@ -31,91 +39,81 @@ def clean_price_ranges(
         ITEM,
         F.col("n").alias("n_kept"),
         (F.col("n_records") - F.col("n")).alias("n_removed"),
-        "rounds",
+        F.col("removals").alias("rounds"),
         "price_min",
         "price_max",
         (F.col("centre") + F.col("sum") / F.col("n")).alias("price_mean"),
     )
 
 
-def _is_typical(price: Column, moments: Column, sigmas: float) -> Column:
-    """The sigma rule, multiplied out so that a price exactly on the limit is not lost to rounding.
-
-    ``moments`` holds the count ``n`` and the ``sum`` and ``squares`` of the distances to ``centre``,
-    which is one of the kept prices, so the sums cannot cancel badly.
-    """
-    n, total = moments["n"].cast("double"), moments["sum"]
-    distance = n * (price - moments["centre"]) - total
-    return distance * distance * (n - 1) <= sigmas**2 * n * (n * moments["squares"] - total * total)
+def _survives(price: Column, kept: Column, sigmas: float) -> Column:
+    """The sigma rule, multiplied out so that a price exactly on the limit is not lost to rounding."""
+    n, total = kept["n"].cast("double"), kept["sum"]
+    distance = n * (price - kept["centre"]) - total
+    is_outlier = distance * distance * (n - 1) > sigmas**2 * n * (n * kept["squares"] - total * total)
+    return price.between(kept["price_min"], kept["price_max"]) & ~is_outlier
 
 
 def _clip_within_rows(counts: DataFrame, sigmas: float) -> DataFrame:
-    def moments_of(prices: Column, finish) -> Column:
-        def add(sums: Column, entry: Column) -> Column:
-            distance = entry[PRICE] - sums["centre"]
-            return F.struct(
-                sums["centre"].alias("centre"),
-                (sums["n"] + entry["n"]).alias("n"),
-                (sums["sum"] + entry["n"] * distance).alias("sum"),
-                (sums["squares"] + entry["n"] * distance * distance).alias("squares"),
-            )
-
-        commonest = F.array_max(prices)[PRICE]
-        zeros = [F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("squares")]
-        return F.aggregate(prices, F.struct(commonest.alias("centre"), *zeros), add, finish)
+    no_records = F.lit(0).cast("long")
+
+    def add(kept: Column, entry: Column) -> Column:
+        price, weight = entry[PRICE], entry["weight"]
+        centre = F.when(kept["n"] == 0, price).otherwise(kept["centre"])
+        return named(
+            centre=centre,
+            n=kept["n"] + weight,
+            sum=kept["sum"] + weight * (price - centre),
+            squares=kept["squares"] + weight * (price - centre) * (price - centre),
+            price_min=F.least(kept["price_min"], price),
+            price_max=F.greatest(kept["price_max"], price),
+        )
 
-    def state(prices: Column, passes: Column, size_before: Column) -> Column:
-        return F.struct(prices.alias("prices"), passes.alias("passes"), size_before.alias("size_before"))
+    def summarize(prices: Column | str) -> Column:
+        nothing = named(centre=0.0, n=no_records, sum=0.0, squares=0.0, price_min=math.inf, price_max=-math.inf)
+        return F.aggregate(prices, nothing, add)
 
-    def clip_once(before: Column, _: Column) -> Column:
-        prices = before["prices"]
-        kept = moments_of(prices, lambda sums: F.filter(prices, lambda entry: _is_typical(entry[PRICE], sums, sigmas)))
-        is_settled = F.size(prices) == before["size_before"]
-        return F.when(is_settled, before).otherwise(state(kept, before["passes"] + 1, F.size(prices)))
+    def clip_once(state: Column, _: Column) -> Column:
+        kept = state["kept"]
+        survivors = F.filter("prices", lambda entry: _survives(entry[PRICE], kept, sigmas))
+        after = named(kept=summarize(survivors), n_before=kept["n"], removals=state["removals"] + 1)
+        return F.when(kept["n"] == state["n_before"], state).otherwise(after)
 
-    # Every pass but the last removes a distinct price, so one step per price is always enough.
-    items = counts.groupBy(ITEM).agg(F.collect_list(F.struct("n", PRICE)).alias("all"), F.sum("n").alias("n_records"))
-    settled = F.aggregate("all", state(F.col("all"), F.lit(0), F.lit(-1)), clip_once)
-    items = items.select(ITEM, "n_records", F.inline(F.array(settled)))
-    return items.select(
-        ITEM,
-        "n_records",
-        (F.col("passes") - 1).alias("rounds"),
-        F.array_min(F.col("prices")[PRICE]).alias("price_min"),
-        F.array_max(F.col("prices")[PRICE]).alias("price_max"),
-        F.inline(F.array(moments_of(F.col("prices"), None))),
+    items = counts.groupBy(ITEM).agg(
+        F.collect_list(F.struct(PRICE, "weight")).alias("prices"), F.sum("weight").alias("n_records")
     )
+    # Every pass but the last removes a distinct price, so one step per price is always enough.
+    start = named(kept=summarize("prices"), n_before=no_records, removals=-1)
+    settled = items.select(ITEM, "n_records", F.inline(F.array(F.aggregate("prices", start, clip_once))))
+    return settled.select(ITEM, "n_records", "removals", "kept.*")
 
 
 def _clip_by_passes(counts: DataFrame, sigmas: float) -> DataFrame:
-    """Each pass joins the unsettled items' limits to their price counts and sums what is left."""
+    """Each pass joins the unsettled items' states to their price counts and sums what survives."""
     counts = materialize(counts, "varied-prices")
-    price, distance = F.col(PRICE), F.col(PRICE) - F.col("next_centre")
-    carried = ["n_records", "rounds", "n_before"]
-
-    def summarize(kept: DataFrame) -> DataFrame:
-        return kept.groupBy(ITEM, *carried, F.col("next_centre").alias("centre")).agg(
-            F.sum("weight").alias("n"),
-            F.sum(F.col("weight") * distance).alias("sum"),
-            F.sum(F.col("weight") * distance * distance).alias("squares"),
-            F.min(price).alias("price_min"),
-            F.max(price).alias("price_max"),
-            F.percentile_approx(price, 0.5, 100).alias("next_centre"),
+    price, weight = F.col(PRICE), F.col("weight")
+
+    def summarize(survivors: DataFrame) -> DataFrame:
+        centres = survivors.groupBy(ITEM).agg(F.max(F.struct(weight, price))[PRICE].alias("centre"))
+        distance = price - F.col("centre")
+        return (
+            join_lookup(survivors.drop("centre"), centres, [ITEM], "inner")
+            .groupBy(ITEM, "centre", "n_before", "removals")
+            .agg(
+                F.sum(weight).alias("n"),
+                F.sum(weight * distance).alias("sum"),
+                F.sum(weight * distance * distance).alias("squares"),
+                F.min(price).alias("price_min"),
+                F.max(price).alias("price_max"),
+            )
         )
 
-    weighted = counts.withColumnRenamed("n", "weight")
-    start = counts.groupBy(ITEM).agg(
-        F.sum("n").alias("n_records"),
-        F.lit(-1).alias("rounds"),
-        F.lit(0).cast("long").alias("n_before"),
-        F.percentile_approx(price, 0.5, 100).alias("next_centre"),
-    )
-    items = materialize(summarize(join_lookup(weighted, start, [ITEM], "inner")), "clipping")
+    unclipped = counts.withColumns({"n_before": F.lit(0).cast("long"), "removals": F.lit(-1)})
+    items = start = materialize(summarize(unclipped), "clipping")
     is_settled = F.col("n") == F.col("n_before")
     while not items.where(~is_settled).isEmpty():
-        limits = items.where(~is_settled).withColumns({"rounds": F.col("rounds") + 1, "n_before": F.col("n")})
-        is_typical = _is_typical(price, F.struct("centre", "n", "sum", "squares"), sigmas)
-        kept = join_lookup(weighted, limits, [ITEM], "inner")
-        kept = kept.where(price.between(F.col("price_min"), F.col("price_max")) & is_typical)
-        items = materialize(items.where(is_settled).unionByName(summarize(kept)), "clipping")
-    return items.drop("n_before", "next_centre")
+        states = items.where(~is_settled).withColumns({"n_before": F.col("n"), "removals": F.col("removals") + 1})
+        survives = _survives(price, F.struct(*states.columns), sigmas)
+        survivors = join_lookup(counts, states, [ITEM], "inner").where(survives)
+        items = materialize(items.where(is_settled).unionByName(summarize(survivors)), "clipping")
+    return items.drop("n_before").join(start.select(ITEM, F.col("n").alias("n_records")), ITEM)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import MODEL
-from panelcast.functions.numeric import finite, is_finite
+from panelcast.functions.numeric import finite, is_finite, named
 
 
 def replay_early_stopping(logs: DataFrame, patience: Mapping[str, int], default_patience: int) -> DataFrame:
@@ -23,20 +23,16 @@ def replay_early_stopping(logs: DataFrame, patience: Mapping[str, int], default_
     def step(state: Column, entry: Column) -> Column:
         improves = state["best_rmse"].isNull() | (entry["test"] < state["best_rmse"])
         best = F.when(improves, entry["iteration"]).otherwise(state["best_iteration"])
-        walked = F.struct(
-            best.alias("best_iteration"),
-            F.least(entry["test"], state["best_rmse"]).alias("best_rmse"),
-            entry["iteration"].alias("last_iteration"),
-            (entry["iteration"].cast("long") - best >= wait).alias("stopped"),
+        walked = named(
+            best_iteration=best,
+            best_rmse=F.least(entry["test"], state["best_rmse"]),
+            last_iteration=entry["iteration"],
+            stopped=entry["iteration"].cast("long") - best >= wait,
         )
         return F.when(state["stopped"], state).otherwise(walked)
 
-    start = F.struct(
-        F.lit(None).cast("int").alias("best_iteration"),
-        F.lit(None).cast("double").alias("best_rmse"),
-        F.lit(None).cast("int").alias("last_iteration"),
-        F.lit(False).alias("stopped"),
-    )
+    no_iteration, no_error = F.lit(None).cast("int"), F.lit(None).cast("double")
+    start = named(best_iteration=no_iteration, best_rmse=no_error, last_iteration=no_iteration, stopped=False)
     validated = F.filter("curve", lambda entry: is_finite(entry["test"]))
     outcome = F.coalesce(F.aggregate(validated, start, step), start)
     return _with_curve(logs).select("run_id", MODEL, F.inline(F.array(outcome))).distinct()
@@ -58,8 +54,7 @@ def _with_curve(logs: DataFrame) -> DataFrame:
     """Add the entries in iteration order. Of one that a resumed run logged again, the last counts."""
 
     def placed(entry: Column, place: Column) -> Column:
-        fields = [entry[name].alias(name) for name in ("iteration", "learn", "test")]
-        return F.struct(fields[0], place.alias("place"), *fields[1:])
+        return named(iteration=entry["iteration"], place=place, learn=entry["learn"], test=entry["test"])
 
     def is_last_of_iteration(entry: Column, index: Column) -> Column:
         following = F.get("_sorted", index + 1)["iteration"]

@@ -16,12 +16,30 @@ SeriesFunction = Callable[[pd.Series], ArrayLike]
 
 
 def rolling_functions(window: int) -> dict[str, SeriesFunction]:
-    """Minimum, maximum, mean and sample deviation over up to ``window`` months."""
+    """Minimum, maximum, mean and sample deviation over up to ``window`` months.
+
+    They equal those of ``Series.rolling``, whose setup costs far more than so short a series.
+    """
+
+    def frames(series: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        """Each month's recent values, the first repeated where history runs out, and which are real."""
+        places = np.arange(len(series)) - np.arange(window)[:, None]
+        return series.to_numpy().take(places, mode="clip"), places >= 0
+
+    def mean(series: pd.Series) -> np.ndarray:
+        values, is_real = frames(series)
+        return (values * is_real).sum(axis=0) / is_real.sum(axis=0)
+
+    def deviation(series: pd.Series) -> np.ndarray:
+        values, is_real = frames(series)
+        count, offsets = is_real.sum(axis=0), (values - values[0]) * is_real
+        return np.sqrt(((offsets**2).sum(axis=0) - offsets.sum(axis=0) ** 2 / count) / np.maximum(count - 1, 1))
+
     return {
-        "min": lambda series: series.rolling(window, min_periods=1).min(),
-        "max": lambda series: series.rolling(window, min_periods=1).max(),
-        "mean": lambda series: series.rolling(window, min_periods=1).mean(),
-        "std": lambda series: series.rolling(window, min_periods=1).std().fillna(0.0),
+        "min": lambda series: frames(series)[0].min(axis=0),
+        "max": lambda series: frames(series)[0].max(axis=0),
+        "mean": mean,
+        "std": deviation,
     }
 
 

@@ -12,6 +12,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Boosting runs hundreds of short Python passes, and TCP can stall each of them for 40 ms.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Otherwise every column operation inspects the Python stack while a plan is being built.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
