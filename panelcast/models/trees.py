@@ -48,9 +48,12 @@ def histograms(bins: np.ndarray, nodes: np.ndarray, values: np.ndarray, newest:
     rows = np.flatnonzero((nodes >= newest.start) & (values[0] > 0))
     first_slot = (nodes[rows].astype(np.intp) - newest.start) * n_bins
     values = values.take(rows, axis=1, mode="wrap").astype(float, copy=False)
-    slots = bins.take(rows, axis=1, mode="wrap") + first_slot
-    sums = np.array([[np.bincount(slot, value, len(newest) * n_bins) for slot in slots] for value in values])
-    return sums.reshape(len(values), len(bins), len(newest), n_bins).swapaxes(1, 2).astype(float, copy=False)
+    sums = np.empty((len(values), len(newest), len(bins), n_bins))
+    for feature, column in enumerate(bins):
+        slots = first_slot + column.take(rows, mode="wrap")
+        for index, value in enumerate(values):
+            sums[index, :, feature] = np.bincount(slots, value, len(newest) * n_bins).reshape(-1, n_bins)
+    return sums
 
 
 def grow(

@@ -19,6 +19,10 @@ class Output:
     def sets(self) -> str:
         return f"{self.root}/sets"
 
+    @property
+    def encodings(self) -> str:
+        return f"{self.root}/encodings"
+
     @property
     def model(self) -> str:
         return f"{self.root}/model"

@@ -62,6 +62,7 @@ NAMES = [
     "one\ntwo",
     "one\r\ntwo\r",
     "\n",
+    '\0"\0',
     "#not a comment",
     "\ufeffmarked",
     "e\u0301 Привет 🛒",
