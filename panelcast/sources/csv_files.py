@@ -1,8 +1,10 @@
 """Headed UTF-8 CSV, in the dialect of RFC 4180."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelcast.sources.schemas import Schema, conform, ddl
+from panelcast.sources.files import require_replaceable
+from panelcast.sources.schemas import Schema, require_columns
 
 # Columns that CSV headers spell differently.
 HEADER_OF_COLUMN = {"sale_date": "date", "target_id": "ID"}
@@ -19,7 +21,8 @@ DIALECT = {
 }
 # Naming the separator stops Spark from rewriting carriage returns inside quoted text.
 FREE_TEXT = {"multiLine": True, "lineSep": "\n"}
-PLAIN_VALUES = {"nullValue": "NA", "emptyValue": "NA", "positiveInf": "inf", "negativeInf": "-inf"}
+# How common tools spell a missing number.
+MISSING_VALUES = ["", "NA", "N/A", "NaN", "nan", "NULL", "null"]
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
@@ -27,6 +30,7 @@ def write_csv(rows: DataFrame, location: str) -> None:
 
     Tables with text are quoted throughout, which keeps every reader off their line breaks.
     """
+    require_replaceable(rows.sparkSession, location)
     has_text = any(kind == "string" for _, kind in rows.dtypes)
     writer = rows.withColumnsRenamed(HEADER_OF_COLUMN).write.mode("overwrite")
     writer.options(**DIALECT, lineSep="\n", quoteAll=has_text).csv(location)
@@ -43,11 +47,18 @@ def read_csv(
         free_text: Return text character for character, line breaks included. Each file is then read
             by a single task, so leave this off for large files of numbers.
     """
-    options = {**DIALECT, **(FREE_TEXT if free_text else PLAIN_VALUES)}
-    reader = spark.read.options(**options, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**DIALECT, **(FREE_TEXT if free_text else {}), enforceSchema=False, mode="FAILFAST")
+    rows = reader.csv(location, inferSchema=schema is None).withColumnsRenamed(COLUMN_OF_HEADER)
     if schema is None:
-        return reader.csv(location, inferSchema=True).withColumnsRenamed(COLUMN_OF_HEADER)
-    header = reader.csv(location).columns
-    in_file = {name: schema.get(COLUMN_OF_HEADER.get(name, name), "string") for name in header}
-    rows = reader.schema(ddl(in_file)).csv(location).withColumnsRenamed(COLUMN_OF_HEADER)
-    return conform(rows, schema, location)
+        return rows
+    require_columns(rows.columns, schema, location)
+    return rows.select(*[name if kind == "string" else _parse(name, kind, location) for name, kind in schema.items()])
+
+
+def _parse(name: str, kind: str, location: str) -> Column:
+    text = F.trim(name)
+    # Tools without nullable integers write 12 as 12.0 in a column that has gaps.
+    without_zero_fraction = F.regexp_replace(text, r"\.0*$", "")
+    complaint = F.raise_error(F.concat(F.lit(f"{name} in {location} must be {kind}, but holds "), text))
+    value = F.coalesce(text.try_cast(kind), without_zero_fraction.try_cast(kind), complaint)
+    return F.when(~text.isin(MISSING_VALUES), value).alias(name)

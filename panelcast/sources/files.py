@@ -21,6 +21,17 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in store.globStatus(path) or []]
 
 
+def require_replaceable(spark: SparkSession, location: str) -> None:
+    """Refuse to overwrite anything but an earlier table, since a mistyped path would lose its contents."""
+    store, path = _resolve(spark, location)
+
+    def count(pattern: str) -> int:
+        return len(store.globStatus(_resolve(spark, f"{location}/{pattern}")[1]) or [])
+
+    if store.exists(path) and (store.getFileStatus(path).isFile() or count("*") > count("{part-,part=,_,.}*")):
+        raise FileExistsError(f"{location} holds something other than a table written by Spark; name another place")
+
+
 def read_bytes(spark: SparkSession, location: str) -> bytes:
     store, path = _resolve(spark, location)
     stream = store.open(path)

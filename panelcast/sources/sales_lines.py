@@ -81,7 +81,10 @@ class SalesLanding:
                 unseen.write.mode("append").parquet(f"{self.folder}/{table}/delivery=load")
 
     def store_batch(self, lines: DataFrame, batch_id: int) -> None:
-        """Store one batch of a stream. A replayed batch replaces its first attempt."""
+        """Store one batch of a stream. A replayed batch replaces its first attempt.
+
+        Batches are numbered per checkpoint, so a landing must be fed by a single stream.
+        """
         with cached(parse_lines(lines)) as parsed:
             for table, rows in _by_outcome(parsed).items():
                 rows.write.mode("overwrite").parquet(f"{self.folder}/{table}/delivery=batch-{batch_id}")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from panelcast.columns import ROW_ID
 from panelcast.sources import schemas
 from panelcast.sources.csv_files import read_csv, write_csv
-from panelcast.sources.files import exists, matching_names
+from panelcast.sources.files import exists, matching_names, require_replaceable
 from panelcast.sources.scratch import materialize
 
 
@@ -37,6 +37,7 @@ def write_table(rows: DataFrame, location: str) -> None:
     if _is_named_csv(location):
         write_csv(rows, location)
     else:
+        require_replaceable(rows.sparkSession, location)
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(location)
 
