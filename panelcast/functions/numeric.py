@@ -39,6 +39,11 @@ def finite_sum(value: Column | str) -> Column:
     return or_zero(F.sum(finite(value)))
 
 
+def finite_array(names: Iterable[str]) -> Column:
+    """The columns as an array of doubles, with 0 for every value that is not finite."""
+    return F.array(*[or_zero(finite(F.col(name).cast("double"))) for name in names])
+
+
 def total(values: Iterable[Column]) -> Column:
     """Add up several values of one row."""
     return reduce(operator.add, values)

@@ -1,7 +1,5 @@
 """Walk-forward evaluation of a linear model on a series' recent months."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from panelcast.columns import BLOCK, NEXT_UNITS, UNITS
 from panelcast.functions.losses import rmse, root_mae
 from panelcast.functions.numeric import clamp
 from panelcast.functions.series import lag_names
-from panelcast.models.linear import Moments, solve_least_squares
+from panelcast.models.linear import Moments, solve_pooled
 from panelcast.operators.features import with_history
 from panelcast.operators.predictions import validation_blocks
 from panelcast.settings import DEFAULTS, Settings
@@ -26,13 +24,12 @@ def walk_forward(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     origins = validation_blocks(settings)
     rows = with_history(panel, settings)
     training = rows.where(block.between(settings.first_train_block, origins[-1] - 1))
-    summed = training.groupBy(BLOCK).agg(Moments.aggregate([*features, NEXT_UNITS])).collect()
-    by_block = {row[0]: Moments.from_row(row[1]) for row in sorted(summed)}
+    by_block = Moments.per_group(training, BLOCK, [*features, NEXT_UNITS])
 
     predictions, train_sizes = [], []
     for origin in origins:
         earlier = [moments for train_block, moments in by_block.items() if train_block < origin]
-        model = solve_least_squares(reduce(Moments.merge, earlier) if earlier else None, features)
+        model = solve_pooled(earlier, features)
         predictions.append(F.when(block == origin, model.prediction()))
         train_sizes.append(F.when(block == origin, sum(moments.count for moments in earlier)))
 

@@ -1,6 +1,7 @@
 """Linear models, solved from means and co-moments that Spark sums in a single pass."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -63,15 +64,14 @@ class Moments(NamedTuple):
     scatter: np.ndarray
 
     @staticmethod
-    def aggregate(columns: Sequence[str]) -> Column:
-        """The Spark aggregate whose result :meth:`from_row` takes."""
+    def _aggregate(columns: Sequence[str]) -> Column:
         values = [F.col(name).cast("double") for name in columns]
         per_column = [F.array(*map(summary, values)) for summary in (F.avg, F.min, F.max)]
         covariances = F.array(*[F.covar_pop(a, b) for a, b in combinations_with_replacement(values, 2)])
         return F.struct(F.count("*"), *per_column, covariances)
 
     @classmethod
-    def from_row(cls, row: Row) -> "Moments | None":
+    def _from_row(cls, row: Row) -> "Moments | None":
         count, mean, lowest, highest, covariances = row
         if not count:
             return None
@@ -82,8 +82,13 @@ class Moments(NamedTuple):
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> "Moments | None":
         """The moments of the rows in which all columns are finite; None without any."""
-        complete = rows.where(all_of(is_finite(F.col(name).cast("double")) for name in columns))
-        return cls.from_row(complete.agg(cls.aggregate(columns)).first()[0])
+        return cls._from_row(_complete(rows, columns).agg(cls._aggregate(columns)).first()[0])
+
+    @classmethod
+    def per_group(cls, rows: DataFrame, key: str, columns: Sequence[str]) -> dict[int, "Moments"]:
+        """The same for each of a few groups, such as folds or blocks, in the order of their keys."""
+        summed = _complete(rows, columns).groupBy(key).agg(cls._aggregate(columns)).collect()
+        return {group: cls._from_row(row) for group, row in sorted(summed)}
 
     def merge(self, other: "Moments") -> "Moments":
         count, shift = self.count + other.count, other.mean - self.mean
@@ -108,10 +113,16 @@ class Moments(NamedTuple):
 
 def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Unpenalized least squares with an intercept; of equally good slopes, those of smallest norm."""
-    return solve_least_squares(Moments.of(rows, [*features, label]), features)
+    return _solve(Moments.of(rows, [*features, label]), features)
+
 
+def solve_pooled(groups: Iterable[Moments], features: Sequence[str]) -> LinearModel:
+    """Least squares on several groups of rows together, without reading them again."""
+    groups = list(groups)
+    return _solve(reduce(Moments.merge, groups) if groups else None, features)
 
-def solve_least_squares(moments: Moments | None, features: Sequence[str]) -> LinearModel:
+
+def _solve(moments: Moments | None, features: Sequence[str]) -> LinearModel:
     """Solve on standardized features, since raw ids and months differ by many orders of magnitude."""
     if moments is None:
         return LinearModel(inputCols=list(features))
@@ -167,3 +178,7 @@ def fit_bayesian_ridge(
             break
         previous = weights
     return RidgeFit(moments.model(features, solve(alpha, lam)), moments.count, float(alpha), float(lam))
+
+
+def _complete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.where(all_of(is_finite(F.col(name).cast("double")) for name in columns))

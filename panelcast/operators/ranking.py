@@ -12,6 +12,8 @@ from panelcast.session import shuffle_partitions
 POSITION = "position"
 GROUP_SIZE = "group_size"
 
+BucketFilter = Callable[[Column, Column], Column]
+
 
 def bucket_bits(spark: SparkSession) -> int:
     """How many leading bits of a hash give each task several buckets."""
@@ -24,7 +26,7 @@ def with_position(
     order: Sequence[str],
     by: Sequence[str] = (),
     weight: str | None = None,
-    wanted: Callable[[Column, Column], Column] | None = None,
+    wanted: BucketFilter | None = None,
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``.
 

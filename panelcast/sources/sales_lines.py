@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.csv_fields import field_text, parse_value, split_fields
@@ -34,7 +34,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     """The narrowest type that fits all values of each field of each file, from its sound lines."""
     texts = _with_field_texts(lines.withColumn("line_text", F.when(_holds_record(), F.col("line_text"))))
 
-    def describe(field_no: int, name: str):
+    def describe(field_no: int, name: str) -> Column:
         text = F.col(f"_{name}")
         n_values = F.count(text)
         inferred = (
@@ -90,7 +90,7 @@ class SalesLanding:
                 rows.write.mode("overwrite").parquet(f"{self.folder}/{table}/delivery=batch-{batch_id}")
 
 
-def _holds_record():
+def _holds_record() -> Column:
     return (F.col("line_no") != 1) & ~F.col("line_text").rlike(r"\A *+\r?\z")
 
 
