@@ -64,6 +64,7 @@ def grow(
     min_split: int = 2,
     l2: float = 0.0,
     draw_features: Callable[[int], np.ndarray] | None = None,
+    judged: list[int] | None = None,
 ) -> tuple[list[Split], np.ndarray]:
     """Grow a tree level by level from the histogram of all rows.
 
@@ -72,6 +73,7 @@ def grow(
             histograms of those nodes.
         l2: Weight added to both sides of a split when judging it.
         draw_features: Given a number of nodes, returns for each the features that it may split on.
+        judged: The places of the weight and of the gradients that decide the splits, if not all do.
 
     Returns:
         The splits, and the leaves' sums as an array of values by nodes.
@@ -88,7 +90,7 @@ def grow(
         sums, nodes = sums[:, is_open], nodes[is_open]
 
         allowed = draw_features(len(nodes)) if draw_features else None
-        gain, feature, last_bin, left = _best_splits(sums, min_leaf, l2, allowed)
+        gain, feature, last_bin, left = _best_splits(sums, min_leaf, l2, allowed, judged)
         pays = gain > MIN_GAIN
         sums, nodes, left = sums[:, pays], nodes[pays], left[:, pays]
 
@@ -102,12 +104,13 @@ def grow(
     return splits, totals
 
 
-def _best_splits(sums: np.ndarray, min_leaf: int, l2: float, allowed: np.ndarray | None):
+def _best_splits(sums: np.ndarray, min_leaf: int, l2: float, allowed: np.ndarray | None, judged: list[int] | None):
     """Per node: the best fall in squared error, its feature, last left bin and left-hand sums."""
     node = np.arange(sums.shape[1])
     if allowed is not None:
         sums = sums[:, node[:, None], allowed]
-    left = sums.cumsum(axis=-1)
+    running = sums.cumsum(axis=-1)
+    left = running[judged] if judged else running
     whole = left[..., -1:]
     right = whole - left
 
@@ -115,7 +118,8 @@ def _best_splits(sums: np.ndarray, min_leaf: int, l2: float, allowed: np.ndarray
         return (side[1:] ** 2).sum(axis=0) / np.maximum(side[0] + l2, 1.0)
 
     gains = explained(left) + explained(right) - explained(whole)
-    gains *= np.minimum(left[0], right[0]) >= min_leaf
+    # An empty bin offers the same split as the bin before it, and could win only by rounding.
+    gains *= (np.minimum(left[0], right[0]) >= min_leaf) & (sums[0] > 0)
     choice, last_bin = np.divmod(gains.reshape(len(node), -1).argmax(axis=1), sums.shape[-1])
     feature = choice if allowed is None else allowed[node, choice]
-    return gains[node, choice, last_bin], feature, last_bin, left[:, node, choice, last_bin]
+    return gains[node, choice, last_bin], feature, last_bin, running[:, node, choice, last_bin]
