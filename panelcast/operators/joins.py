@@ -1,17 +1,24 @@
 """Joins of large tables to lookups of unknown size, safe when one key holds most of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from panelcast.session import shuffle_partitions
 from panelcast.sources.scratch import materialize
 
+FIELD_BYTES = 8
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size for ``table`` is within the session's broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= threshold
+    """Whether the rows of ``table`` are within the session's broadcast threshold once they are in memory.
+
+    The planner knows only the size of compressed files, so a table that it deems small is measured too.
+    """
+    if not _looks_small(table):
+        return False
+    row_bytes = sum(_bytes(table[field.name], field.dataType) for field in table.schema)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_threshold(table)
 
 
 def measured(lookup: DataFrame) -> DataFrame:
@@ -20,7 +27,7 @@ def measured(lookup: DataFrame) -> DataFrame:
     The planner sizes an aggregate like its input, so 64 shops drawn from a huge table look huge, and
     joining them would shuffle the other side for nothing. Writing them down reveals their true size.
     """
-    return lookup if fits_broadcast(lookup) else materialize(lookup, "lookup")
+    return lookup if _looks_small(lookup) else materialize(lookup, "lookup")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
@@ -66,3 +73,25 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     share = F.col("count") / counts.select(F.sum("count")).scalar()
     shards = counts.select("_key_hash", F.ceil(share * all_shards).alias("_shards"))
     return materialize(shards.where(F.col("_shards") > 1), "hot-keys")
+
+
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _looks_small(table: DataFrame) -> bool:
+    planned_size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(planned_size)) <= _broadcast_threshold(table)
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """How much room a value takes in a row."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda total, element: total + _bytes(element, kind.elementType))
+    else:
+        return F.lit(FIELD_BYTES)
+    return FIELD_BYTES + F.coalesce(content, F.lit(0))

@@ -1,6 +1,7 @@
 """The Spark session that the command line and the tests use."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +38,19 @@ def is_local(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session is sized to spread a shuffle over."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL options for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,8 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -10,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.session import session_options
 from panelcast.sources import schemas
 
 INPUT_TABLES = {
@@ -75,18 +75,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert _same(got, wanted), f"{name} should be {wanted!r} in {actual.slice(index, 1).to_pylist()}"
 
 
-@contextmanager
-def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in options}
-    try:
-        for name, value in options.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def without_broadcasts(spark: SparkSession):
     """Make every lookup count as too large to broadcast, as on a big data set."""
     return session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -44,6 +44,23 @@ def test_small_lookup_drawn_from_a_large_table_is_measured_and_broadcast(spark,
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "value"),
+    [(20_000, "array_repeat(1.0D, 100)"), (500, "repeat('x', 30000)"), (20_000, "struct(repeat('x', 600))")],
+)
+def test_lookup_that_is_small_only_on_disk_is_shuffled(spark, rows, tmp_path, n_rows, value):
+    spark.range(n_rows).selectExpr("id AS key", f"{value} AS value").write.parquet(str(tmp_path / "lookup"))
+    assert sum(file.stat().st_size for file in (tmp_path / "lookup").iterdir()) < 2**20
+    assert "SortMergeJoin" in plan_of(join_lookup(rows, spark.read.parquet(str(tmp_path / "lookup")), ["key"]))
+
+
+def test_lookup_of_many_narrow_rows_is_shuffled(spark, tmp_path):
+    grid = spark.range(1_000_000).selectExpr("id DIV 1000 AS shop", "id % 1000 AS item")
+    grid.write.parquet(str(tmp_path / "grid"))
+    assert sum(file.stat().st_size for file in (tmp_path / "grid").iterdir()) < 2**20
+    assert "SortMergeJoin" in plan_of(join_lookup(grid, spark.read.parquet(str(tmp_path / "grid")), ["shop", "item"]))
+
+
 def test_positions_equal_those_of_a_single_sort(rows):
     grouped = rows.fillna(-1)
     ranked = with_position(grouped, F.floor(F.col("id") / 500), ["id"], ["key"])
