@@ -1,9 +1,15 @@
 """Small file operations through Hadoop, so that they work on any store that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
+_made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -60,4 +66,26 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     store, path = _resolve(spark, location)
     store.mkdirs(path)
     store.deleteOnExit(path)
+    if (made := _made_in_scope.get()) is not None:
+        made.append((store, path))
     return location
+
+
+@contextmanager
+def short_lived_folders() -> Iterator[None]:
+    """Remove the temporary folders that this thread makes inside a ``with`` block as soon as it ends."""
+    made: list = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for store, path in made:
+            store.delete(path, True)
+            store.cancelDeleteOnExit(path)
+
+
+def remove_checkpoint(rdd: RDD) -> None:
+    """Remove the files to which the caller has checkpointed an RDD that it no longer needs."""
+    store, path = _resolve(SparkSession.active(), rdd.getCheckpointFile())
+    store.delete(path, True)

@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from panelcast.session import session_options
+from panelcast.sources.files import short_lived_folders
 from panelcast.sources.schemas import Schema, ddl
+from panelcast.sources.scratch import ensure_checkpoint_dir
+
+# State that never expires would outgrow the heap, so it lives in RocksDB and only its changes are uploaded.
+STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_inbox(spark: SparkSession, location: str, schema: Schema, max_batch_bytes: int = 2**36) -> DataFrame:
@@ -24,6 +35,25 @@ def checkpointed(stream: DataFrame, checkpoint: str, interval: str | None) -> Da
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
 
+def start_updates(
+    totals: DataFrame, store: Callable[[DataFrame], None], checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Hand the changed rows of a streaming aggregate to ``store``, in a way that can go on indefinitely.
+
+    ``STATE_OPTIONS`` apply unless the session sets its own, and each batch's scratch tables go when it ends.
+    """
+    spark = totals.sparkSession
+    ensure_checkpoint_dir(spark)
+
+    def store_batch(batch: DataFrame, _: int) -> None:
+        with short_lived_folders():
+            store(batch)
+
+    options = {name: spark.conf.get(name, value) for name, value in STATE_OPTIONS.items()}
+    with session_options(spark, options):
+        return checkpointed(totals, checkpoint, interval).outputMode("update").foreachBatch(store_batch).start()
+
+
 def backfill(rows: DataFrame, inbox: str, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 2) -> None:
     """Feed a whole table to a streaming job, in several deliveries that ignore time order.
 

@@ -1,8 +1,8 @@
 """Monthly totals and scoring features that follow a stream of daily records.
 
 Neither job has a watermark, because no record is too late to count. Their state is one row of sums
-per key, and each batch emits the full sums of the keys that it changed, so writing a batch twice
-leaves the same table.
+per key, kept on disk. Each batch emits the full sums of the keys that it changed, so writing a batch
+twice leaves the same table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,43 +15,43 @@ from panelcast.functions.series import history_feature_names, history_features
 from panelcast.operators.joins import join_lookup
 from panelcast.operators.panel import TargetScope, monthly_totals, rejection_reason
 from panelcast.settings import DEFAULTS, Settings
-from panelcast.sources.keyed_table import KeyedTable
+from panelcast.sources.buffered_table import BufferedTable
 from panelcast.sources.schemas import PANEL, TARGETS
 from panelcast.sources.scratch import cached
-from panelcast.streaming.inbox import checkpointed
+from panelcast.streaming.inbox import start_updates
 
 SHOP_PARTITIONS = 16
 
 
-def monthly_table(spark: SparkSession, location: str) -> KeyedTable:
+def monthly_table(spark: SparkSession, location: str) -> BufferedTable:
     schema = {name: kind for name, kind in PANEL.items() if name not in ("year", "month")}
-    return KeyedTable(spark, location, schema, MONTH_KEY, partition_by=BLOCK)
+    return BufferedTable(spark, location, schema, MONTH_KEY, partition_by=BLOCK)
 
 
 def start_monthly_totals(
-    sales: DataFrame, targets: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
+    sales: DataFrame, targets: DataFrame, table: BufferedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``table`` equal to the monthly totals of the target shops and items."""
     table.create_if_absent()
     scope = TargetScope(targets)
 
-    def store(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame) -> None:
         with cached(batch) as changed:
             table.upsert(scope.filter_by_shuffle(changed))
 
     totals = monthly_totals(scope.filter_in_place(sales))
-    return checkpointed(totals, checkpoint, interval).outputMode("update").foreachBatch(store).start()
+    return start_updates(totals, store, checkpoint, interval)
 
 
-def scoring_table(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> KeyedTable:
+def scoring_table(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> BufferedTable:
     schema = {**TARGETS, **dict.fromkeys([UNITS, *history_feature_names(settings)], "double")}
-    return KeyedTable(spark, location, schema, [TARGET_ID, SHOP], partition_by=SHOP, n_partitions=SHOP_PARTITIONS)
+    return BufferedTable(spark, location, schema, [TARGET_ID, SHOP], partition_by=SHOP, n_partitions=SHOP_PARTITIONS)
 
 
 def start_scoring_features(
     sales: DataFrame,
     targets: DataFrame,
-    table: KeyedTable,
+    table: BufferedTable,
     checkpoint: str,
     interval: str | None = None,
     settings: Settings = DEFAULTS,
@@ -71,14 +71,13 @@ def start_scoring_features(
         units, price = F.col(f"units_{block}"), F.col(f"price_{block}")
         return F.when(rejection_reason(units, price, settings).isNull(), units).otherwise(0.0).alias(f"units_{block}")
 
-    def store(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame) -> None:
         with cached(batch.select(*PAIR, *map(plausible_units, blocks))) as changed:
             changed.count()
             rows = join_lookup(targets, changed, PAIR, "inner")
             table.upsert(with_features(rows, [F.col(f"units_{block}") for block in blocks]))
 
-    if not table.exists():
-        table.replace(with_features(targets, [F.lit(0.0)] * len(blocks)))
+    table.create_if_absent(with_features(targets, [F.lit(0.0)] * len(blocks)))
     sums = [
         finite_sum(F.when(F.col(BLOCK) == block, F.col(source))).alias(f"{name}_{block}")
         for block in blocks
@@ -86,4 +85,4 @@ def start_scoring_features(
     ]
     relevant = TargetScope(targets).filter_in_place(sales.where(F.col(BLOCK).isin(blocks) & all_present(PAIR)))
     totals = relevant.groupBy(PAIR).agg(*sums)
-    return checkpointed(totals, checkpoint, interval).outputMode("update").foreachBatch(store).start()
+    return start_updates(totals, store, checkpoint, interval)

@@ -12,6 +12,7 @@ from panelcast.plans.month_close import close_month, feature_table
 from panelcast.plans.panel_job import panel_table
 from panelcast.plans.revisions import StoredSales
 from panelcast.sources import schemas
+from panelcast.sources.buffered_table import BufferedTable
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.scratch import ensure_checkpoint_dir, materialize
 from tests.made_up import moment
@@ -74,6 +75,23 @@ def test_a_half_replaced_table_cannot_be_read(spark, table):
         table.read()
 
 
+def test_a_stop_while_the_buffer_is_folded_in_loses_nothing(spark, tmp_path):
+    table, values = BufferedTable(spark, str(tmp_path), SCHEMA, ["id", "month"], "month"), dict.fromkeys(range(60), 0.0)
+
+    def rows(changes: dict[int, float]):
+        values.update(changes)
+        return frame(spark, [(key, key % 3, value) for key, value in changes.items()], SCHEMA)
+
+    table.create_if_absent(rows(values))
+    table.upsert(rows({1: 1.0, 2: 1.0}))
+    with mock.patch.object(KeyedTable, "clear", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        table.upsert(rows({2: 2.0, 3: 2.0, 99: 2.0}))
+    for changes in {}, {3: 3.0}, {1: 4.0}:
+        if changes:
+            table.upsert(rows(changes))
+        assert contents(table) == [(key, key % 3, value) for key, value in values.items()]
+
+
 def test_an_older_correction_cannot_undo_a_withdrawal_but_a_newer_one_can(spark, tmp_path):
     stored = StoredSales(spark, str(tmp_path))
     stored.store(frame(spark, [(1, None, 0, 1, 1, 5.0, 1.0)], schemas.SALES))
