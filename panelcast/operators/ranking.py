@@ -3,11 +3,14 @@
 import math
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.numeric import whole_quotient
 from panelcast.operators.joins import measured
 from panelcast.session import shuffle_partitions
+from panelcast.sources.scratch import materialize
 
 POSITION = "position"
 GROUP_SIZE = "group_size"
@@ -55,3 +58,26 @@ def with_position(
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     position = F.col("_before") + F.sum(size).over(so_far)
     return bucketed.join(offsets, keys).select(*rows.columns, position.alias(POSITION), GROUP_SIZE)
+
+
+def rank_values(counts: DataFrame) -> DataFrame:
+    """Apply :func:`with_position` to each ``measure``'s distinct ``value`` rows, which stand for ``n`` rows each."""
+    n_ranges = 4 * shuffle_partitions(counts.sparkSession)
+    cuts = counts.approxQuantile("value", [index / n_ranges for index in range(1, n_ranges)], 0.25 / n_ranges)
+    ranges = Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol="value", outputCol="range")
+    return with_position(ranges.transform(counts), F.col("range"), ["value"], ["measure"], weight="n")
+
+
+def exact_quantiles(values: DataFrame, n_parts: int) -> dict[int, list[float]]:
+    """For each of a few measures, the distinct values with which ``n_parts`` equal parts of its rows begin.
+
+    Unlike those of a sketch, they do not depend on how the rows of ``measure`` and ``value`` are partitioned.
+    """
+    counts = materialize(values.groupBy("measure", "value").agg(F.count("*").alias("n")), "value-counts")
+
+    def parts_begun(n_rows: Column) -> Column:
+        return whole_quotient(n_rows * n_parts + F.col(GROUP_SIZE) - 1, F.col(GROUP_SIZE))
+
+    begins_part = parts_begun(F.col(POSITION)) > parts_begun(F.col(POSITION) - F.col("n"))
+    found = rank_values(counts).where(begins_part).groupBy("measure").agg(F.sort_array(F.collect_list("value")))
+    return dict(found.collect())

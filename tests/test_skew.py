@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.joins import join_lookup
-from panelcast.operators.ranking import with_position
+from panelcast.operators.ranking import exact_quantiles, with_position
 from panelcast.operators.splits import with_folds
 from tests.support import assert_same_rows, plan_of, session_options, without_broadcasts
 
@@ -69,6 +69,13 @@ def test_positions_equal_those_of_a_single_sort(rows):
     assert_same_rows(ranked, grouped.withColumns(expected))
 
 
+def test_quantiles_are_exact(rows):
+    values = rows.fillna(-1).select((F.col("id") % 3).alias("measure"), F.col("key").cast("double").alias("value"))
+    ordered = values.toPandas().sort_values("value").groupby("measure")["value"].agg(list)
+    expected = {measure: sorted({own[part * len(own) // 32] for part in range(32)}) for measure, own in ordered.items()}
+    assert exact_quantiles(values, 32) == expected
+
+
 def test_folds_of_one_dominant_class_are_cut_in_many_tasks(spark):
     columns = [F.col("id").alias("row_id"), F.lit(1.0).alias("item_cnt_day"), F.lit("train").alias("split")]
     with session_options(spark, KEEP_PARTITIONS):
