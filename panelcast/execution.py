@@ -18,6 +18,8 @@ from panelcast.sources.scratch import scratch_folder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+THREADS = 5
+
 _shipped_to: set[str] = set()
 _shipping = Lock()
 
@@ -39,7 +41,7 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 5
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = THREADS
 ) -> list[Result]:
     """Apply ``work`` to each item in its own thread, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(threads) as pool:

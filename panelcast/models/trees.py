@@ -1,4 +1,4 @@
-"""A regression tree chosen from histograms, shared by both boosters.
+"""A regression tree chosen from histograms.
 
 A histogram holds sums per node, feature and bin: the rows' weight, then each of their gradients.
 Sums add up over any partitioning of the rows, so choosing splits never needs the rows themselves.
@@ -15,7 +15,7 @@ import numpy as np
 # Bins are numbered in one byte, and nodes in two.
 MAX_BINS = 255
 MAX_DEPTH = 16
-MIN_GAIN = 1e-12
+MIN_GAIN = 1e-9
 
 
 class Split(NamedTuple):
@@ -61,10 +61,7 @@ def grow(
     sum_newest: Callable[[list[Split], range], np.ndarray],
     depth: int,
     min_leaf: int,
-    min_split: int = 2,
     l2: float = 0.0,
-    draw_features: Callable[[int], np.ndarray] | None = None,
-    judged: list[int] | None = None,
 ) -> tuple[list[Split], np.ndarray]:
     """Grow a tree level by level from the histogram of all rows.
 
@@ -72,8 +69,6 @@ def grow(
         sum_newest: Given the splits so far and the nodes that the last level added, returns the
             histograms of those nodes.
         l2: Weight added to both sides of a split when judging it.
-        draw_features: Given a number of nodes, returns for each the features that it may split on.
-        judged: The places of the weight and of the gradients that decide the splits, if not all do.
 
     Returns:
         The splits, and the leaves' sums as an array of values by nodes.
@@ -81,7 +76,7 @@ def grow(
     sums, totals, nodes = root, root[:, :, 0].sum(axis=-1), np.arange(1)
     splits: list[Split] = []
     for _ in range(depth):
-        is_open = totals[0, nodes] >= max(min_split, 2 * min_leaf)
+        is_open = totals[0, nodes] >= 2 * min_leaf
         if not is_open.any():
             break
         if splits:
@@ -89,8 +84,9 @@ def grow(
             sums = np.concatenate([sums - moved, moved], axis=1)
         sums, nodes = sums[:, is_open], nodes[is_open]
 
-        allowed = draw_features(len(nodes)) if draw_features else None
-        gain, feature, last_bin, left = _best_splits(sums, min_leaf, l2, allowed, judged)
+        gain, feature, last_bin = best_splits(sums, min_leaf, l2)
+        each = np.arange(len(nodes))
+        left = sums[:, each, feature].cumsum(axis=-1)[:, each, last_bin]
         pays = gain > MIN_GAIN
         sums, nodes, left = sums[:, pays], nodes[pays], left[:, pays]
 
@@ -104,22 +100,18 @@ def grow(
     return splits, totals
 
 
-def _best_splits(sums: np.ndarray, min_leaf: int, l2: float, allowed: np.ndarray | None, judged: list[int] | None):
-    """Per node: the best fall in squared error, its feature, last left bin and left-hand sums."""
-    node = np.arange(sums.shape[1])
-    if allowed is not None:
-        sums = sums[:, node[:, None], allowed]
-    running = sums.cumsum(axis=-1)
-    left = running[judged] if judged else running
+def best_splits(sums: np.ndarray, min_leaf: int | np.ndarray, l2: float = 0.0) -> tuple[np.ndarray, ...]:
+    """Per node: the best fall in squared error over all gradients, its feature and its last left bin."""
+    left = sums.cumsum(axis=-1)
     whole = left[..., -1:]
     right = whole - left
 
     def explained(side: np.ndarray) -> np.ndarray:
-        return (side[1:] ** 2).sum(axis=0) / np.maximum(side[0] + l2, 1.0)
+        return np.einsum("v...,v...->...", side[1:], side[1:]) / np.maximum(side[0] + l2, 1.0)
 
-    gains = explained(left) + explained(right) - explained(whole)
-    # An empty bin offers the same split as the bin before it, and could win only by rounding.
+    # Single precision makes equal gains tie, in whatever order their rows were summed.
+    gains = (explained(left) + explained(right) - explained(whole)).astype(np.float32)
+    # An empty bin offers the same split as the bin before it.
     gains *= (np.minimum(left[0], right[0]) >= min_leaf) & (sums[0] > 0)
-    choice, last_bin = np.divmod(gains.reshape(len(node), -1).argmax(axis=1), sums.shape[-1])
-    feature = choice if allowed is None else allowed[node, choice]
-    return gains[node, choice, last_bin], feature, last_bin, running[:, node, choice, last_bin]
+    gains = gains.reshape(len(gains), -1)
+    return gains.max(axis=1), *np.divmod(gains.argmax(axis=1), sums.shape[-1])

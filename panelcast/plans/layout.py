@@ -27,6 +27,10 @@ class Output:
     def model(self) -> str:
         return f"{self.root}/model"
 
+    @property
+    def winners(self) -> str:
+        return f"{self.root}/winners"
+
     @property
     def curves(self) -> str:
         return f"{self.root}/curves"
