@@ -3,9 +3,9 @@
 The field labels every line good or bad from its own features and those of the lines around it. A
 document's score is the mean of its lines' marginal chances to be good, weighted by their lengths.
 
-Labels exist only for documents, so in training each line takes its document's label. Training chains
-run across the ends of documents. Otherwise the field would never see a change of label, and could not
-find a bad stretch inside a good text.
+Labels exist only for documents, so in training each line takes its document's label. The lines are
+shown twice: chained by document, and in chains that run across the ends of documents. Without those
+the field would never see a change of label, and could not find a bad stretch inside a good text.
 """
 
 import math
@@ -31,7 +31,9 @@ LINES_PER_CHAIN = 32
 PUNCTUATION = ".,;:?'\"()-–—…‘’“”«»¿¡。，、"
 N_CLASSES = 6
 LETTER, CAPITAL, DIGIT, SPACE, MARK, SYMBOL = range(N_CLASSES)
-N_LINE_FEATURES = N_CLASSES + 7
+# Characters per class that are added to every line, so that a very short one looks ordinary rather than extreme.
+IMAGINED_PROSE = [20, 0, 0, 3, 0, 0]
+N_LINE_FEATURES = N_CLASSES + 8
 
 
 class Lines(NamedTuple):
@@ -84,16 +86,7 @@ def fit_quality_model(
     table = examples.join(F.broadcast(chosen), "draw", "left_semi").toArrow().sort_by("draw")
 
     n_values, values = list_values(table["values"])
-    if not len(values):
-        undecided = ChainModel(np.zeros(1 + 3 * N_LINE_FEATURES), np.zeros((2, 2)))
-        return QualityModel(np.zeros(N_LINE_FEATURES), np.ones(N_LINE_FEATURES), undecided)
-    features = values.reshape(-1, N_LINE_FEATURES)
-    line_labels = np.repeat(table["label"].to_numpy(), n_values // N_LINE_FEATURES)
-    chains = np.bincount(np.arange(len(features)) // LINES_PER_CHAIN)
-    # The floor keeps a feature that hardly varies in the sample from exploding elsewhere.
-    mean, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.1)
-    field = fit_chains(_with_neighbours((features - mean) / spread, chains), line_labels, chains)
-    return QualityModel(mean, spread, field)
+    return _fit(values.reshape(-1, N_LINE_FEATURES), table["label"].to_numpy(), n_values // N_LINE_FEATURES)
 
 
 def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -108,8 +101,8 @@ def with_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     def judge(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([model.judge(step) for _, step in in_steps(texts)])
 
-    verdict = judge(text_or_empty())
-    return documents.withColumns({"score": verdict["score"], "line_scores": verdict["line_scores"]})
+    judged = judge(text_or_empty())
+    return documents.withColumns({"score": judged["score"], "line_scores": judged["line_scores"]})
 
 
 def drop_low_quality(documents: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
@@ -118,7 +111,20 @@ def drop_low_quality(documents: DataFrame, model: QualityModel, keep_from: float
     return scored.where(F.col("score") >= keep_from).select("row.*")
 
 
+def _fit(features: np.ndarray, labels: np.ndarray, lines_per_text: np.ndarray) -> QualityModel:
+    if not len(features):
+        undecided = ChainModel(np.zeros(1 + 3 * N_LINE_FEATURES), np.zeros((2, 2)))
+        return QualityModel(np.zeros(N_LINE_FEATURES), np.ones(N_LINE_FEATURES), undecided)
+    # The floor keeps a feature that hardly varies in the sample from exploding elsewhere.
+    mean, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.1)
+    cuts = lines_per_text[lines_per_text > 0], np.bincount(np.arange(len(features)) // LINES_PER_CHAIN)
+    inputs = np.vstack([_with_neighbours((features - mean) / spread, chains) for chains in cuts])
+    field = fit_chains(inputs, np.tile(np.repeat(labels, lines_per_text), len(cuts)), np.concatenate(cuts))
+    return QualityModel(mean, spread, field)
+
+
 def _lines(texts: Texts) -> Lines:
+    """Features are the shares of character classes, lengths, how much a line and its words repeat, and its ending."""
     all_lines = Texts(texts.codes, np.append(0, np.flatnonzero(texts.codes == ord("\n")) + 1))
     words, n_lines = Words(all_lines, ascii_alphabet()), len(all_lines.starts)
     filled = np.flatnonzero(words.per_text)
@@ -138,18 +144,22 @@ def _lines(texts: Texts) -> Lines:
         ordered = np.sort(line_of_word << spare_bits | hashes & (2**spare_bits - 1))
         return share(ordered[~starts_run(ordered)] >> spare_bits)
 
+    per_text = np.diff(np.searchsorted(all_lines.starts[filled], texts.bounds))
+    first_chars, last_chars = words.starts[words.bounds[filled]], words.ends[words.bounds[filled + 1] - 1] - 1
+    in_own_text = words.substrings.of(first_chars, last_chars + 1) + np.repeat(np.arange(len(per_text)), per_text)
+    _, same_line, n_same = np.unique(in_own_text, return_inverse=True, return_counts=True)
     columns = [
-        # A few imagined characters keep the shares of very short lines from being extreme.
-        *(class_counts.T / (lengths + 8)),
+        *((class_counts + IMAGINED_PROSE).T / (lengths + sum(IMAGINED_PROSE))),
         np.log(lengths) / math.log(1000),
         np.log(lengths / n_words) / math.log(10),
         share(line_of_word[words.ends - words.starts == 1]),
         share(line_of_word[~starts_run(line_of_word, words.hashes)]),
         repeated_share(words.hashes),
         repeated_share(words.shingles(2)),
-        classes[words.ends[words.bounds[filled + 1] - 1] - 1] == MARK,
+        1 - 1 / n_same[same_line],
+        classes[last_chars] == MARK,
     ]
-    return Lines(np.diff(np.searchsorted(all_lines.starts[filled], texts.bounds)), lengths, np.column_stack(columns))
+    return Lines(per_text, lengths, np.column_stack(columns))
 
 
 def _with_neighbours(features: np.ndarray, chain_lengths: np.ndarray) -> np.ndarray:
