@@ -73,6 +73,16 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: MatchRul
     return rows.where(F.size("matches") == 0).select("row.*")
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = 8) -> DataFrame:
+    """The items, and under the same ids those of their lines that are long enough to give them away.
+
+    Search for these wherever documents may have lost some lines of an item, as after line removal.
+    """
+    items = benchmark.select("item_id", "text")
+    lines = items.where(F.col("text").contains("\n")).withColumn("text", F.explode(F.split("text", "\n")))
+    return items.unionByName(lines.where(F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+")) >= min_words))
+
+
 def _matches(items: DataFrame, rule: MatchRule) -> Column:
     table = items.toArrow()
     index = items.sparkSession.sparkContext.broadcast(_Benchmark(table["item_id"], table["text"].to_pylist(), rule))

@@ -5,7 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.chat_layouts import ordered_turns
+from panelcast.llm.chat_template import with_formatted
 from panelcast.llm.decontamination import with_benchmark_matches
+from panelcast.llm.fingerprints import BottomK, with_sketch
 from panelcast.llm.jaccard_join import jaccard_components
 from panelcast.llm.learning import binary_labels, is_held_out
 from panelcast.llm.line_dedup import remove_repeated_lines
@@ -57,7 +60,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, labels = corpus.documents(), binary_labels(corpus.labels().where(~is_held_out()), "toxic")
     prior = labels.agg(F.avg("label")).first()[0] or 0.0
     model = fit_toxicity_model(documents.where(~is_held_out()), labels.where(F.col("label") == 1), prior)
-    return with_toxicity(documents, model).select(*_verdict(TOXIC_FROM))
+    return with_toxicity(documents, model).select(*_decision(TOXIC_FROM))
 
 
 def quality_model(corpus: Corpus) -> QualityModel:
@@ -69,13 +72,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, and how many of its lines are likelier bad than good."""
     corpus = Corpus(spark, data_dir)
     return with_quality(corpus.documents(), quality_model(corpus)).select(
-        *_verdict(KEEP_FROM),
+        *_decision(KEEP_FROM),
         F.size("line_scores").cast("long").alias("n_lines"),
         F.size(F.filter("line_scores", lambda score: score < 0.5)).cast("long").alias("n_bad_lines"),
     )
 
 
-def _verdict(threshold: float) -> list[Column | str]:
+def _decision(threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")]
 
@@ -120,6 +123,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", F.inline_outer("matches")).dropna(subset="similarity")
 
 
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bottom-k sketch, and the number of distinct shingles that it suggests."""
+    sketched = with_sketch(Corpus(spark, data_dir).documents())
+    return sketched.select("doc_id", "sketch", BottomK().distinct_count(F.col("sketch")).alias("n_shingles"))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one training text, with the spans of its loss mask."""
+    return with_formatted(ordered_turns(Corpus(spark, data_dir).conversations())).drop("turns")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 3, 1, 2, share 150% and repeat at most twice."""
     documents = Corpus(spark, data_dir).documents()
