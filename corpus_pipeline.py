@@ -8,7 +8,7 @@ others. Empty tables pass through every stage, and texts of any length count who
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.decontamination import drop_contaminated
+from panelcast.llm.decontamination import drop_contaminated, with_long_lines
 from panelcast.llm.expressions import WORD
 from panelcast.llm.jaccard_join import drop_near_duplicates
 from panelcast.llm.line_dedup import remove_repeated_lines
@@ -42,8 +42,8 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds a benchmark item. Null texts stay."""
-    return drop_contaminated(docs.select(*DOCUMENTS), Corpus(spark, sf_dir).benchmark())
+    """Drop every row that holds a benchmark item, or a long line of one that has lost others. Null texts stay."""
+    return drop_contaminated(docs.select(*DOCUMENTS), with_long_lines(Corpus(spark, sf_dir).benchmark()))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
