@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -116,9 +117,14 @@ def _shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def _shingle_postings(batch: pa.RecordBatch, width: int) -> Iterator[Postings]:
-    for _, texts in in_steps(batch["text"].unique()):
+    """The shingles of each distinct set in a batch."""
+    seen = np.empty(0, dtype=np.int64)
+    for _, texts in in_steps(batch["text"]):
         set_ids, sizes, shingles = _shingle_sets(texts, width)
-        yield shingles, np.repeat(set_ids, sizes)
+        n_before, is_new = len(seen), np.zeros(len(set_ids), dtype=bool)
+        seen, firsts = np.unique(np.append(seen, set_ids), return_index=True)
+        is_new[firsts[firsts >= n_before] - n_before] = True
+        yield shingles[np.repeat(is_new, sizes)], np.repeat(set_ids[is_new], sizes[is_new])
 
 
 def _members(texts: DataFrame, width: int) -> DataFrame:
@@ -208,40 +214,65 @@ def _multiply_tiles(batches: Iterable[pa.RecordBatch], least: Fraction) -> Itera
     for rows in arrays.whole_groups(batches, "tile"):
         sides, sizes, copies = (rows[name].to_numpy() for name in ("side", "size", "copies"))
         n_columns, columns = arrays.list_values(rows["columns"])
-        bounds, roots, n_links = arrays.offsets(n_columns), np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64)
-        for start, count in zip(*arrays.runs(rows["tile"].to_numpy())):
-            if count == 1:
+        starts, roots, n_links = arrays.offsets(n_columns), np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64)
+        for top, count in zip(*arrays.runs(rows["tile"].to_numpy())):
+            tile = np.arange(top, top + count)
+            left, right = tile[sides[tile] <= 0], tile[sides[tile] >= 0]
+            if count == 1 or not len(left) or not len(right):
                 continue
-            tile = slice(start, start + count)
-            overlaps = _gram_matrix(n_columns[tile], columns[bounds[tile.start] : bounds[tile.stop]])
-            unions = sizes[tile, None] + sizes[tile] - overlaps
-            linked = overlaps * least.denominator >= unions * least.numerator
-            first, second = np.nonzero(np.triu(linked & (sides[tile, None] == -sides[tile]), 1))
-            roots[tile] = start + local_roots(count, first, second)
-            np.add.at(n_links[tile], first, copies[tile][second])
-            np.add.at(n_links[tile], second, copies[tile][first])
+            overlaps = _product(*(_Block.of(starts[block], n_columns[block], columns) for block in (left, right)))
+            needed = (sizes[left, None] + sizes[right]) * least.numerator
+            linked = overlaps * (least.numerator + least.denominator) >= needed
+            first, second = np.nonzero(linked if sides[top] else np.triu(linked, 1))
+            first, second = left[first], right[second]
+            roots[tile] = top + local_roots(count, first - top, second - top)
+            np.add.at(n_links, first, copies[second])
+            np.add.at(n_links, second, copies[first])
         forest = pa.table({"node": rows["node"], "root": rows["node"].take(roots), "n_links": n_links})
         yield from forest.filter(n_links > 0).to_batches()
 
 
-def _gram_matrix(row_sizes: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """The overlaps of some sparse rows, valid above the diagonal, accumulated column by column."""
-    n_rows, order = len(row_sizes), np.argsort(columns, kind="stable")
-    rows = np.repeat(np.arange(n_rows), row_sizes)[order]
-    starts, heights = arrays.runs(columns[order])
-    is_dense = (heights > 1) & (heights**2 > DENSE_SHARE * n_rows**2)
-    overlaps = np.zeros((n_rows, n_rows), dtype=np.int64)
+class _Block(NamedTuple):
+    """Some rows of the matrix, stored by column: each of the ascending ``columns`` has a run of ``rows``."""
 
-    below = np.arange(1, len(rows) + 1)
-    n_below = (np.repeat(starts + heights, heights) - below) * np.repeat(~is_dense, heights)
-    for upper, lower in arrays.expand_in_steps(below, n_below):
-        np.add.at(overlaps.reshape(-1), rows[upper] * n_rows + rows[lower], 1)
+    n_rows: int
+    rows: np.ndarray
+    columns: np.ndarray
+    starts: np.ndarray
+    heights: np.ndarray
+
+    @classmethod
+    def of(cls, row_starts: np.ndarray, row_sizes: np.ndarray, all_columns: np.ndarray) -> "_Block":
+        rows, entries = arrays.expand(row_starts, row_sizes)
+        order = np.argsort(all_columns[entries])
+        columns = all_columns[entries[order]]
+        starts, heights = arrays.runs(columns)
+        return cls(len(row_sizes), rows[order], columns[starts], starts, heights)
+
+    def entries(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each entry of some columns, its row and its column's place among them."""
+        places, entries = arrays.expand(self.starts[chosen], self.heights[chosen])
+        return self.rows[entries], places
+
+    def panel(self, chosen: np.ndarray) -> np.ndarray:
+        dense = np.zeros((self.n_rows, len(chosen)), dtype=np.float32)
+        dense[self.entries(chosen)] = 1
+        return dense
+
+
+def _product(left: _Block, right: _Block) -> np.ndarray:
+    """The overlap of each left row with each right row, accumulated over the columns that both blocks have."""
+    _, in_left, in_right = np.intersect1d(left.columns, right.columns, assume_unique=True, return_indices=True)
+    overlaps = np.zeros((left.n_rows, right.n_rows), dtype=np.int64)
+    is_dense = left.heights[in_left] * right.heights[in_right] > DENSE_SHARE * overlaps.size
+
+    rows, places = left.entries(in_left[~is_dense])
+    partners = in_right[~is_dense][places]
+    for own, other in arrays.expand_in_steps(right.starts[partners], right.heights[partners]):
+        np.add.at(overlaps.reshape(-1), rows[own] * right.n_rows + right.rows[other], 1)
 
     dense = np.flatnonzero(is_dense)
     for first in range(0, len(dense), COLUMNS_PER_PANEL):
         chosen = dense[first : first + COLUMNS_PER_PANEL]
-        places, entries = arrays.expand(starts[chosen], heights[chosen])
-        panel = np.zeros((n_rows, len(chosen)), dtype=np.float32)
-        panel[rows[entries], places] = 1
-        overlaps += (panel @ panel.T).astype(np.int64)
+        overlaps += (left.panel(in_left[chosen]) @ right.panel(in_right[chosen]).T).astype(np.int64)
     return overlaps
