@@ -21,9 +21,10 @@ class TargetScope:
     def __init__(self, targets: DataFrame):
         self._small: dict[str, DataFrame] = {}
         self._large: dict[str, DataFrame] = {}
+        all_fit = fits_broadcast(targets.select(PAIR))
         for key in (ITEM, SHOP):
             values = measured(targets.select(key).distinct())
-            (self._small if fits_broadcast(values) else self._large)[key] = values
+            (self._small if all_fit or fits_broadcast(values) else self._large)[key] = values
 
     def filter_in_place(self, rows: DataFrame) -> DataFrame:
         """Apply the key sets that are small enough to broadcast."""
