@@ -8,7 +8,9 @@ its own transpose holds every overlap, but only a few tiles of that product are
    follow from their sizes (Bayardo, Ma and Srikant, WWW 2007). Rows with no shared column there are dropped.
 3. The remaining rows are gathered into blocks of bounded size. A row visits only the blocks with which
    it shares a head column, and that hold a row of a size within reach.
-4. A tile accumulates the overlaps of two blocks, discards the pairs that fall short of what their sizes
+4. Near copies that fill several blocks are first multiplied with the most typical of them. Those close
+   to it form a core, whose links follow from the triangle inequality, so its blocks need not meet.
+5. A tile accumulates the overlaps of two blocks, discards the pairs that fall short of what their sizes
    demand, and returns just a spanning forest of the others and each row's number of links.
 
 Shingles and sets are identified by 64-bit hashes.
@@ -22,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm import arrays
@@ -40,7 +42,8 @@ DENSE_SHARE = 1 / 256
 COLUMNS_PER_PANEL = 2048
 
 _ENTRIES = "bucket int, set_ids array<bigint>, columns array<bigint>, n_rows array<bigint>"
-_MATRIX_ROW = "set_id bigint, size bigint, copies bigint, columns array<bigint>, head int, cluster bigint"
+_SET = "set_id bigint, size bigint, copies bigint"
+_MATRIX_ROW = f"{_SET}, columns array<bigint>, head int, cluster bigint, commonness double"
 
 
 def jaccard_components(documents: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -54,7 +57,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, threshold: float =
         For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``. The component is
         named by the smallest id that links reach, which is null only if all of them are.
     """
-    found = _components(documents, width, threshold)
+    found = _components(documents, width, threshold, counts_links=True)
     return found.select("document.doc_id", "n_shingles", F.col("root.doc_id").alias("component_id"), "n_links")
 
 
@@ -63,13 +66,13 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
 
     Null ids come last. Of repeated rows one stays, and texts without words stay too.
     """
-    found = _components(documents, width, threshold)
+    found = _components(documents, width, threshold, counts_links=False)
     later = found.where(F.col("document") != F.col("root")).select("document").distinct()
     rows = documents.select(F.struct("*").alias("row"), document_key().alias("document")).dropDuplicates(["document"])
     return rows.join(later.hint("merge"), "document", "left_anti").select("row.*")
 
 
-def _components(documents: DataFrame, width: int, threshold: float) -> DataFrame:
+def _components(documents: DataFrame, width: int, threshold: float, counts_links: bool) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
@@ -79,11 +82,13 @@ def _components(documents: DataFrame, width: int, threshold: float) -> DataFrame
     sets = members.where(F.col("size") > 0).groupBy("set_id", "size")
     sets = store(sets.agg(F.count("*").alias("copies"), F.min("document").alias("node")), "distinct-sets")
     matrix = store(_matrix(postings, sets, least), "incidence")
+    # Rows within the allowed distance of a centre are connected, and those within half of it are all linked.
+    cores = _cores(matrix, (1 + least) / 2 if counts_links else least)
 
     node = dict(sets.dtypes)["node"]
-    tiles = _tiles(matrix, least).repartition("tile").sortWithinPartitions("tile", "node")
+    tiles = _tiles(matrix, cores, least).repartition("tile").sortWithinPartitions("tile", "node")
     forests = tiles.mapInArrow(partial(_multiply_tiles, least=least), f"node {node}, root {node}, n_links bigint")
-    forests = store(forests, "tile-forests")
+    forests = store(forests.unionByName(_core_stars(cores)), "tile-forests")
     roots = connected_components(forests.where(F.col("node") != F.col("root")).drop("n_links"))
 
     per_set = (
@@ -95,12 +100,13 @@ def _components(documents: DataFrame, width: int, threshold: float) -> DataFrame
         .agg(F.sum("n_links").alias("n_links"), F.coalesce(F.min("root"), "node").alias("root"))
         .join(sets.select("node", "set_id").hint("merge"), "node")
     )
-    return join_lookup(members, per_set, ["set_id"]).select(
+    found = join_lookup(members, per_set, ["set_id"]).select(
         "document",
         F.col("size").alias("n_shingles"),
         F.coalesce("root", "document").alias("root"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return found if counts_links else found.drop("n_links")
 
 
 def _shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,7 +144,10 @@ def _members(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _matrix(postings: PostingLists, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The rows that can have links, each with its shared ``columns`` from rare to common."""
+    """The rows that can have links, each with its shared ``columns`` from rare to common.
+
+    A row's ``commonness`` is the mean number of rows that have one of its shingles.
+    """
     n_buckets = postings.n_buckets
 
     def by_row(shared: Shared) -> pa.Table:
@@ -171,17 +180,61 @@ def _assemble_rows(entries: pa.Table, sets: pa.Table, least: Fraction) -> pa.Tab
     is_rarer = 2 * n_rows < np.repeat(n_rows[starts + heads - 1], n_shared)
     clusters = columns[starts + np.add.reduceat(is_rarer, starts, dtype=np.int64)]
     added = {"columns": arrays.as_lists(n_shared, columns), "head": heads.astype(np.int32), "cluster": clusters}
+    added["commonness"] = 1 + np.add.reduceat(n_rows - 1, starts) / sets["size"].to_numpy()
     return pa.table({name: sets[name] for name in sets.column_names} | added)
 
 
-def _tiles(matrix: DataFrame, least: Fraction) -> DataFrame:
-    """A copy of each row for every tile in which it may have a link, with its ``side`` there: 0 on the diagonal."""
-    load = F.greatest(F.count("*") / ROWS_PER_BLOCK, F.sum("size") / ENTRIES_PER_BLOCK)
-    clusters = matrix.groupBy("cluster").agg(F.ceil(load).alias("n_blocks"))
-    rows = join_lookup(matrix, clusters, ["cluster"], "inner").withColumn("home", F.struct("cluster", "n_blocks"))
+def _n_blocks() -> Column:
+    """The number of blocks that a group of rows fills."""
+    return F.ceil(F.greatest(F.count("*") / ROWS_PER_BLOCK, F.sum("size") / ENTRIES_PER_BLOCK)).alias("n_blocks")
+
+
+def _head_column() -> Column:
+    return F.explode(F.slice("columns", 1, F.col("head"))).alias("column")
+
+
+def _cores(matrix: DataFrame, closeness: Fraction) -> DataFrame:
+    """The rows that have a similarity of ``closeness`` or more to a centre, which names their ``core``.
+
+    The centres are the commonest rows of the clusters of several blocks. A row is compared with only
+    one of them: that of the largest cluster, among those with which it shares a head column.
+    """
+    commonest = F.max_by("set_id", F.struct("commonness", "set_id")).alias("set_id")
+    crowded = matrix.groupBy("cluster").agg(_n_blocks(), commonest).where(F.col("n_blocks") > 1).drop("cluster")
+    centres = join_lookup(matrix, crowded, ["set_id"], "inner").withColumn("core", F.xxhash64("set_id"))
+    centres = store(centres, "centres")
+
+    best = F.max("offer").alias("offer")
+    offers = centres.select(_head_column(), F.struct("n_blocks", "core").alias("offer")).groupBy("column").agg(best)
+    offered = join_lookup(matrix.select("set_id", _head_column()), offers, ["column"], "inner")
+    choices = store(offered.groupBy("set_id").agg(best).select("set_id", "offer.core"), "chosen-centres")
+
+    rows = join_lookup(matrix, choices, ["set_id"], "inner")
+    rows = join_lookup(rows, centres.select("core", F.struct("size", "columns").alias("centre")), ["core"], "inner")
+    overlap, (share, whole) = F.size(F.array_intersect("columns", "centre.columns")), closeness.as_integer_ratio()
+    close = rows.where(overlap.cast("long") * (share + whole) >= (F.col("size") + F.col("centre.size")) * share)
+    return store(close.select("set_id", "core", "node", "copies"), "cores")
+
+
+def _core_stars(cores: DataFrame) -> DataFrame:
+    """For each row of a core: the core's smallest node, and the number of documents in its other rows."""
+    totals = cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("n_documents"))
+    n_links = (F.col("n_documents") - F.col("copies")).alias("n_links")
+    return join_lookup(cores, totals, ["core"], "inner").select("node", "root", n_links)
+
+
+def _tiles(matrix: DataFrame, cores: DataFrame, least: Fraction) -> DataFrame:
+    """A copy of each row for every tile in which it may have a link, with its ``side`` there: 0 on the diagonal.
+
+    A core becomes a cluster of its own, whose rows only visit other clusters.
+    """
+    is_core = F.col("core").isNotNull()
+    rows = join_lookup(matrix, cores.select("set_id", "core"), ["set_id"])
+    rows = rows.withColumn("cluster", F.coalesce("core", "cluster"))
+    clusters = store(rows.groupBy("cluster").agg(_n_blocks()), "clusters")
+    rows = join_lookup(rows, clusters, ["cluster"], "inner").withColumn("home", F.struct("cluster", "n_blocks"))
 
-    heads = rows.select("set_id", "size", "home", F.explode(F.slice("columns", 1, F.col("head"))).alias("column"))
-    heads = store(heads, "row-heads")
+    heads = store(rows.select("set_id", "size", "home", _head_column()), "row-heads")
     holders = (
         heads.groupBy("column", F.col("home").alias("away"))
         .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
@@ -201,6 +254,7 @@ def _tiles(matrix: DataFrame, least: Fraction) -> DataFrame:
 
     routed = rows.join(visits.hint("merge"), "set_id", "left")
     routed = routed.withColumn("away", F.explode(F.array_append(F.coalesce("visits", F.array()), F.col("home"))))
+    routed = routed.where(~is_core | (F.col("away") != F.col("home")))
     routed = routed.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("away.n_blocks") - 1)))
     own = F.xxhash64("cluster", F.pmod("set_id", "n_blocks"))
     other = F.xxhash64("away.cluster", "block")

@@ -59,6 +59,43 @@ def test_components_and_links_equal_brute_force(spark, monkeypatch, width, thres
     assert unordered(found) == unordered(brute_force(rows, width, Fraction(threshold)))
 
 
+def copies_of_one_text(n_copies: int, edit_counts: list[int]) -> list[tuple]:
+    """A text of 160 words, and copies in each of which one of the given numbers of words is replaced."""
+    rng = random.Random(3)
+    original, rows = words(rng, 160), []
+    for doc_id in range(n_copies):
+        replaced = rng.sample(range(len(original)), rng.choice(edit_counts))
+        tokens = [f"new{doc_id}" if place in replaced else word for place, word in enumerate(original)]
+        rows.append((doc_id, " ".join(tokens)))
+    return [*rows, (n_copies, " ".join(original))]
+
+
+def test_copies_inside_and_outside_a_core_keep_all_their_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "ROWS_PER_BLOCK", 16)
+    rows = copies_of_one_text(240, [0, 1, 1, 2, 2, 3, 4, 5, 6])
+    rows += [(doc_id + 1000, text) for doc_id, text in rows[:30]]
+    expected = brute_force(rows, 5, Fraction(3, 4))
+    assert unordered(jaccard_components(texts(spark, rows)).collect()) == unordered(expected)
+    kept = [row.doc_id for row in drop_near_duplicates(texts(spark, rows)).collect()]
+    assert sorted(kept) == sorted({component for _, _, component, _ in expected}) and len(kept) > 1
+
+
+def test_close_copies_are_not_compared_with_each_other(spark, monkeypatch):
+    make_tiles, n_sent = jaccard_join._tiles, []
+
+    def counted_tiles(*arguments):
+        tiles = make_tiles(*arguments)
+        n_sent.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "ROWS_PER_BLOCK", 16)
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    found = jaccard_components(texts(spark, copies_of_one_text(2_000, [1, 2]))).collect()
+    assert len(found) == 2_001 and {(row.component_id, row.n_links) for row in found} == {(0, 2_000)}
+    # Comparing all 126 blocks would send every row to 126 tiles.
+    assert n_sent[0] < 5 * len(found)
+
+
 def test_odd_rows(spark):
     long = " ".join(map(str, range(200_000)))
     rows = [
