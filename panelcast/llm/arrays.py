@@ -93,9 +93,13 @@ class HashSet:
         self._may_hold = np.zeros(self._mask + 1, dtype=bool)
         self._may_hold[ascending & self._mask] = True
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of those ``hashes`` that are in the set, and their places in the set."""
+    def find(self, hashes: np.ndarray, in_order: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The places of those ``hashes`` that are in the set, and their places in the set.
+
+        Without ``in_order`` they come by their value, which makes the search of a large set faster.
+        """
         places = np.flatnonzero(self._may_hold.take(hashes & self._mask))
+        places = places if in_order else places[np.argsort(hashes[places])]
         slots = np.searchsorted(self.hashes, hashes[places])
         found = self.hashes.take(slots, mode="clip") == hashes[places]
         return places[found], slots[found]

@@ -2,15 +2,20 @@
 
 This is the bit-parallel algorithm of Myers (JACM 1999) in its banded form (Hyyro, Nordic Journal of
 Computing 2003): one integer per pair holds the diagonals within the limit, and slides down the table.
+Pairs that a band of 64 bits cannot settle take whole columns, in integers of any size. Where there are
+many pairs, it is faster to take the band in strips of 64 rows, which works for any limit. All ways are exact.
 """
 
 import numpy as np
 
 from panelcast.llm.texts import Texts
 
-MAX_LIMIT = 31
+# The diagonals on either side of the main one that a 64-bit integer holds.
+MAX_REACH = 31
 PAIRS_PER_STEP = 8192
 COLUMNS_PER_STEP = 32
+STRIPS_FROM = 64
+CELLS_PER_STEP = 2**21
 
 
 def bounded_distances(texts: Texts, first: np.ndarray, second: np.ndarray, limit: int) -> np.ndarray:
@@ -18,27 +23,90 @@ def bounded_distances(texts: Texts, first: np.ndarray, second: np.ndarray, limit
     starts, lengths = texts.starts, texts.lengths
     swap = lengths[first] < lengths[second]
     longer, shorter = np.where(swap, second, first), np.where(swap, first, second)
-    distances = lengths[longer] - lengths[shorter]
-    possible = np.flatnonzero(distances <= limit)
+    surplus = lengths[longer] - lengths[shorter]
+    distances = np.full(len(surplus), limit + 1)
+    possible = np.flatnonzero(surplus <= limit)
+    if len(possible) >= STRIPS_FROM:
+        possible = possible[np.argsort(-lengths[shorter[possible]])]
+        ranks = np.cumsum(np.bincount(texts.codes) > 0, dtype=np.int32)
+        dense, n_symbols = Texts(ranks[texts.codes] - 1, texts.bounds), int(ranks[-1])
+        per_step = max(1, CELLS_PER_STEP // max(n_symbols, int(lengths[longer[possible]].max())))
+        for start in range(0, len(possible), per_step):
+            pairs = possible[start : start + per_step]
+            distances[pairs] = _in_strips(dense, n_symbols, shorter[pairs], longer[pairs], limit)
+        return np.minimum(distances, limit + 1)
+
+    possible = possible[surplus[possible] <= MAX_REACH]
     for start in range(0, len(possible), PAIRS_PER_STEP):
         pairs = possible[start : start + PAIRS_PER_STEP]
         rows, columns = longer[pairs], shorter[pairs]
-        distances[pairs] = _slide(texts.codes, starts[rows], starts[columns], lengths[columns], distances[pairs], limit)
+        distances[pairs] = _slide(texts.codes, starts[rows], starts[columns], lengths[columns], surplus[pairs], limit)
+    least_outside_band = np.maximum(2 * (MAX_REACH + 1) - surplus, surplus)
+    for pair in np.flatnonzero(least_outside_band < np.minimum(distances, limit + 1)):
+        strings = (texts.codes[starts[text] :][: lengths[text]] for text in (longer[pair], shorter[pair]))
+        distances[pair] = _distance(*strings)
     return np.minimum(distances, limit + 1)
 
 
+def _in_strips(texts: Texts, n_symbols: int, rows: np.ndarray, columns: np.ndarray, limit: int) -> np.ndarray:
+    """Distances that are exact up to the limit. ``rows`` are the shorter texts, and the longest of them comes first.
+
+    Each strip notes by how much its last row changes from column to column, and the next starts from that.
+    """
+    n_rows, n_columns, starts = texts.lengths[rows], texts.lengths[columns], texts.starts
+    left, right = limit // 2, (limit + int((n_columns - n_rows).max())) // 2
+    places = np.arange(n_columns.max())[:, None]
+    changes = np.ones((len(places), len(rows)), dtype=np.int8)
+    for top in range(0, int(n_rows[0]), 64):
+        count, band = np.count_nonzero(n_rows > top), slice(max(0, top - left), top + 64 + right)
+        rows_of, origins = np.zeros(count * n_symbols, dtype=np.uint64), np.arange(count) * n_symbols
+        down = texts.codes.take(starts[rows[:count]] + places[top : top + 64], mode="clip")
+        for bit, cells in enumerate(origins + down):
+            rows_of[cells] |= np.uint64(1 << bit)
+        across = texts.codes.take(starts[columns[:count]] + places[band], mode="clip")
+        grown, shrunk = ((changes[band, :count] == change).astype(np.uint64) for change in (1, -1))
+        falls = np.zeros(count, dtype=np.uint64)
+        rises = ~falls
+        for column, equal in enumerate(rows_of.take(origins + across) | shrunk):
+            level = (((equal & rises) + rises) ^ rises) | equal | falls
+            grows, shrinks = falls | ~(level | rises), level & rises
+            grows_above, shrinks_above = grows << 1 | grown[column], shrinks << 1 | shrunk[column]
+            rises, falls = shrinks_above | ~(level | grows_above), level & grows_above
+            grown[column], shrunk[column] = grows, shrinks
+        last = np.minimum(n_rows[:count] - top - 1, 63).astype(np.uint64)
+        changes[band, :count] = (grown >> last & 1).astype(np.int8) - (shrunk >> last & 1).astype(np.int8)
+    return n_rows + (changes * (places < n_columns)).sum(axis=0)
+
+
+def _distance(longer: np.ndarray, shorter: np.ndarray) -> int:
+    """The distance between two strings of code points, leaving out the start and the end that they share."""
+    for _ in range(2):
+        shared = np.append(longer[: len(shorter)] != shorter, True).argmax()
+        longer, shorter = longer[shared:][::-1], shorter[shared:][::-1]
+    columns, every_row = shorter.tolist(), (1 << len(longer)) - 1
+    rows_of = {code: int.from_bytes(np.packbits(longer == code, bitorder="little"), "little") for code in set(columns)}
+    rises, falls = every_row, 0
+    for code in columns:
+        equal = rows_of[code]
+        level = (((equal & rises) + rises) ^ rises) | equal | falls
+        grows, shrinks = (falls | (level | rises) ^ every_row) << 1 | 1, (level & rises) << 1
+        rises, falls = (shrinks | (level | grows) ^ every_row) & every_row, level & grows & every_row
+    return len(columns) + rises.bit_count() - falls.bit_count()
+
+
 def _slide(
     codes: np.ndarray, rows: np.ndarray, columns: np.ndarray, n_columns: np.ndarray, surplus: np.ndarray, limit: int
 ) -> np.ndarray:
     """Follow the diagonal that ends in the table's last cell. It never falls, so a pair leaves once over the limit.
 
-    Bit ``k`` of column ``j`` is row ``j - limit + k``. Rows beyond either end of the string cannot
+    Bit ``k`` of column ``j`` is row ``j - reach + k``. Rows beyond either end of the string cannot
     change that diagonal, so it does no harm that they read the characters of neighbouring strings.
     """
-    width = 2 * limit + 1
+    reach = min(limit, MAX_REACH)
+    width = 2 * reach + 1
     bits = np.min_scalar_type(2**width).type
     distances, pairs = surplus.copy(), np.arange(len(rows))
-    falls = np.full(len(rows), 2**limit - 1, dtype=bits)
+    falls = np.full(len(rows), 2**reach - 1, dtype=bits)
     rises = ~falls
     for start in range(0, int(n_columns.max()), COLUMNS_PER_STEP):
         alive = (distances[pairs] <= limit) & (n_columns[pairs] > start)
@@ -46,7 +114,7 @@ def _slide(
         if not len(pairs):
             break
         steps = np.arange(start, start + COLUMNS_PER_STEP + width)[:, None]
-        down = codes.take(rows[pairs] + steps - limit, mode="clip")
+        down = codes.take(rows[pairs] + steps - reach, mode="clip")
         across = codes.take(columns[pairs] + steps[:COLUMNS_PER_STEP], mode="clip")
         level = sum((down[bit : bit + COLUMNS_PER_STEP] == across).astype(bits) << bit for bit in range(width))
         # Each line starts as the rows that match its column, and ends as those whose diagonal stays level.
@@ -54,6 +122,6 @@ def _slide(
             line |= (((line & rises) + rises) ^ rises) | falls
             grows, shrinks, below = falls | ~(line | rises), line & rises, line >> 1
             rises, falls = shrinks | ~(below | grows), below & grows
-        costs = (level >> (limit + surplus[pairs]).astype(bits)) & 1 == 0
+        costs = (level >> (reach + surplus[pairs]).astype(bits)) & 1 == 0
         distances[pairs] += (costs & (steps[:COLUMNS_PER_STEP] < n_columns[pairs])).sum(axis=0)
     return distances

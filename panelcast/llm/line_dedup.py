@@ -1,48 +1,47 @@
-"""Removal of lines that repeat an earlier line, exactly or within a few edits.
+"""Removal of lines that repeat an earlier line, exactly or within a number of edits that grows with their length.
 
 Similar lines are found by a segment-partition join (Li, Deng, Wang and Feng, VLDB 2011). A line that
 may differ by ``t`` edits is cut into ``t + 1`` segments, so a similar line holds one of them unchanged
-and close to its place. Segments are indexed under their line's length and their number. Every line
-probes the indexes of the lengths within reach, and a banded edit distance verifies what it finds.
+and close to its place. A long line has to probe for segments at every character, which is too many keys
+to shuffle. Lines of about the same length therefore meet in tiles of bounded size. A task indexes and
+probes the segments of a tile, and an edit distance verifies what it finds.
 
 Lines are identified by 64-bit hashes. Among 10^11 distinct lines, one in 400 million is thus mistaken for another.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm import edit_distance
-from panelcast.llm.arrays import expand_in_steps, mix, offsets, runs, slices, starts_run, whole_groups
+from panelcast.execution import ship_package
+from panelcast.llm import arrays, edit_distance
 from panelcast.llm.expressions import bind, document_key
-from panelcast.llm.postings import PostingLists, Postings, Shared
 from panelcast.llm.tables import store
 from panelcast.llm.texts import SubstringHashes, Texts, in_steps
 from panelcast.operators.joins import join_lookup
 
-# The lines under one key are cut into blocks of about these sizes, and a task compares two blocks at a time.
-LINES_PER_BLOCK = 1024
-CHARS_PER_BLOCK = 2**21
-# The lowest bits of a key hold the bit length of the indexed line's length.
-_LENGTH_BITS = 31
+# The lines of one band of lengths are cut into blocks of about these sizes, and a tile holds two blocks.
+LINES_PER_BLOCK = 2**18
+CHARS_PER_BLOCK = 2**25
+CHARS_PER_COMPARISON = 2**21
 
 
 @dataclass(frozen=True)
 class EditRule:
-    """Two lines are similar within one edit per ``chars_per_edit`` of the shorter one, up to ``max_edits``."""
+    """Two lines are similar within one edit per ``chars_per_edit`` of the shorter one, up to ``max_edits`` if given."""
 
-    max_edits: int = 3
+    max_edits: int | None = None
     chars_per_edit: int = 16
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_edits <= edit_distance.MAX_LIMIT or self.chars_per_edit < 2:
-            raise ValueError(f"max_edits must be 0 to {edit_distance.MAX_LIMIT}, and chars_per_edit at least 2")
+        if (self.max_edits or 0) < 0 or self.chars_per_edit < 2:
+            raise ValueError("max_edits must not be negative, and chars_per_edit must be at least 2")
 
     def allowed(self, lengths: np.ndarray) -> np.ndarray:
         return np.clip(lengths // self.chars_per_edit, 0, self.max_edits)
@@ -62,10 +61,10 @@ def remove_repeated_lines(documents: DataFrame, rule: EditRule = EditRule()) ->
         of the earliest similar line, and the ``edits`` between the two.
     """
     lines = _lines(documents)
-    postings = PostingLists(lines.select("line_id", "line"), partial(_segment_postings, rule=rule))
-    entries = postings.map_shared(_index_hits, "key bigint, line_id bigint, is_segment boolean, n_lines bigint")
-    suspects = store(_suspects(lines, store(entries, "segment-hits")), "suspect-lines")
-    originals = store(_originals(suspects, rule), "original-lines")
+    distinct = lines.groupBy("line_id").agg(
+        F.min("place").alias("place"), F.first("line").alias("line"), F.count("*").alias("n_places")
+    )
+    originals = store(_originals(store(distinct, "distinct-lines"), rule), "original-lines")
 
     occurrences = join_lookup(store(lines.drop("line"), "line-places"), originals, ["line_id"], "inner")
     removal = F.struct(
@@ -86,11 +85,11 @@ def remove_repeated_lines(documents: DataFrame, rule: EditRule = EditRule()) ->
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Every line that is not blank. Ids are even, which leaves postings a bit to tell segments from probes."""
+    """Every line that is not blank."""
     keyed = documents.select(document_key().alias("document"), "text")
     split = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return split.where(F.col("line").rlike(r"\S")).select(
-        F.xxhash64("line").bitwiseAND(-2).alias("line_id"), F.struct("document", "line_no").alias("place"), "line"
+        F.xxhash64("line").alias("line_id"), F.struct("document", "line_no").alias("place"), "line"
     )
 
 
@@ -102,126 +101,169 @@ def _without_lines(text: Column, line_numbers: Column) -> Column:
     return F.when(F.size(line_numbers) > 0, bind(F.split(text, "\n"), kept)).otherwise(text)
 
 
-def _segment_postings(batch: pa.RecordBatch, rule: EditRule) -> Iterator[Postings]:
-    """The keys that each distinct line probes. Those of its own length and without a shift are its segments."""
-    batch = batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
-    line_ids = batch["line_id"].to_numpy()
-    for rows, texts in in_steps(batch["line"]):
-        substrings = SubstringHashes(texts.codes)
-        for surplus in range(rule.max_edits + 1):
-            indexed_lengths = texts.lengths - surplus
-            allowed = rule.allowed(indexed_lengths)
-            for edits in range(max(1, surplus), rule.max_edits + 1):
-                chosen = np.flatnonzero(allowed == edits)[:, None]
-                if not len(chosen):
-                    continue
-                segment, shift = _probes(edits, surplus)
-                length, start = indexed_lengths[chosen], texts.starts[chosen] + shift
-                first, beyond = (start + number * length // (edits + 1) for number in (segment, segment + 1))
-                keys = mix(substrings.of(first, beyond) + length * (edit_distance.MAX_LIMIT + 1) + segment)
-                keys = keys & ~_LENGTH_BITS | np.frexp(length)[1]
-                yield keys.ravel(), (line_ids[rows][chosen] | ((shift == 0) & (surplus == 0))).ravel()
-
-
-@cache
-def _probes(edits: int, surplus: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which segments of a line that is shorter by ``surplus`` to look for, and how far from their place.
-
-    Some unchanged segment has at most as many edits before it as segments, and likewise after it.
-    """
-    probes = [
-        (segment, shift)
-        for segment in range(edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shift - surplus) <= edits - segment
-    ]
-    return tuple(np.array(probes).T)
+def _originals(distinct: DataFrame, rule: EditRule) -> DataFrame:
+    """For each line that repeats any, the place of the earliest equal or similar line and the ``edits`` to it."""
+    ship_package(distinct.sparkSession)
+    repeated = distinct.where(F.col("n_places") > 1)
+    found = [repeated.select("line_id", F.col("place").alias("original"), F.lit(0).alias("edits"))]
+    banded, n_passes = _banded(distinct, rule)
+    tiles = _tiles(banded)
+    for number in range(n_passes):
+        chosen = tiles.where(F.pmod("tile", F.lit(n_passes)) == number)
+        tiled = chosen.repartition("tile").sortWithinPartitions("tile", "place")
+        similar = tiled.mapInArrow(partial(_match_tiles, rule=rule), found[0].schema.toNullable())
+        found.append(store(similar, "similar-lines"))
+    earliest = F.min(F.struct("original", "edits")).alias("earliest")
+    return reduce(DataFrame.unionByName, found).groupBy("line_id").agg(earliest).select("line_id", "earliest.*")
 
 
-def _index_hits(shared: Shared) -> pa.Table:
-    """Drop the keys that only probes have in common."""
-    is_segment, (starts, sizes) = shared.owners & 1 == 1, runs(shared.keys)
-    useful = shared.is_hot | np.repeat(np.logical_or.reduceat(is_segment, starts), sizes)
-    columns = {"key": shared.keys, "line_id": shared.owners & -2, "is_segment": is_segment, "n_lines": shared.n_owners}
-    return pa.table(columns).filter(useful)
+def _banded(distinct: DataFrame, rule: EditRule) -> tuple[DataFrame, int]:
+    """Each line in the ``band`` of its length, and as a guest in those of the longer lines within its reach.
 
+    Also returns the number of passes over the tiles with which one pass shuffles about one copy of the lines.
+    """
 
-def _suspects(lines: DataFrame, entries: DataFrame) -> DataFrame:
-    """The distinct lines that occur twice or have index ``entries``, each with its first ``place``."""
-    distinct = lines.groupBy("line_id").agg(
-        F.min("place").alias("place"), F.first("line").alias("line"), F.count("*").alias("n_places")
-    )
-    by_line = entries.groupBy("line_id").agg(F.collect_list(F.struct("key", "is_segment", "n_lines")).alias("entries"))
-    joined, has_entries = distinct.join(by_line.hint("merge"), "line_id", "left"), F.col("entries").isNotNull()
-    return joined.where(has_entries | (F.col("n_places") > 1)).select(
-        "line_id", "place", "entries", F.when(has_entries, F.col("line")).alias("line")
-    )
+    def band_of(length: Column) -> Column:
+        return F.floor(F.log(length) / math.log1p(1 / rule.chars_per_edit))
 
+    length = F.col("length")
+    lines = distinct.select("line_id", "place", "line", F.length("line").alias("length"))
+    reached = F.sequence(band_of(length), band_of(length + F.floor(length / rule.chars_per_edit)))
+    lines = lines.where(length >= rule.chars_per_edit).withColumn("band", F.explode(reached))
+    n_blocks = F.ceil(F.greatest(F.lit(2), F.count("*") / LINES_PER_BLOCK, F.sum(length) / CHARS_PER_BLOCK))
+    bands = store(lines.groupBy("band").agg(n_blocks.alias("n_blocks"), F.sum(length).alias("chars")), "line-bands")
+    shuffled, chars = bands.agg(F.sum(F.col("chars") * (F.col("n_blocks") - 1)), F.sum("chars")).first()
+    n_passes = math.ceil(shuffled / max(chars / 2, CHARS_PER_BLOCK)) if chars else 0
+    # Bands widen geometrically, so there are few of them.
+    banded = lines.join(F.broadcast(bands.drop("chars")), "band")
+    return banded.withColumn("is_guest", F.col("band") != band_of(length)), n_passes
 
-def _originals(suspects: DataFrame, rule: EditRule) -> DataFrame:
-    """For each suspect line, the place of the earliest equal or similar line and the ``edits`` to it."""
-    itself = suspects.select("line_id", F.col("place").alias("original"), F.lit(0).alias("edits"))
-    tiled = _tiles(suspects).repartition("tile").sortWithinPartitions("tile", "place")
-    similar = tiled.mapInArrow(partial(_match_tiles, rule=rule), itself.schema.toNullable())
-    earliest = F.min(F.struct("original", "edits")).alias("earliest")
-    return itself.unionByName(similar).groupBy("line_id").agg(earliest).select("line_id", "earliest.*")
 
+def _tiles(banded: DataFrame) -> DataFrame:
+    """Send each block of a band to meet each of the others, so that a crowded band fills many tasks."""
+    own, other = F.pmod(F.xxhash64("line_id"), F.col("n_blocks")), F.col("other")
+    visits = banded.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).where(other != own)
+    tile = F.xxhash64("band", F.least(own, other), F.greatest(own, other))
+    return visits.select(tile.alias("tile"), "line_id", "place", "line", "length", "is_guest")
 
-def _tiles(suspects: DataFrame) -> DataFrame:
-    """Send each block of a key's segments to meet each block of its probes, so that a hot key fills many tasks."""
-    entries = suspects.select("line_id", "place", "line", F.inline("entries"))
-    line_chars = F.pow(F.lit(2), F.col("key").bitwiseAND(_LENGTH_BITS))
-    n_blocks = F.ceil(F.col("n_lines") * F.greatest(F.lit(1 / LINES_PER_BLOCK), line_chars / CHARS_PER_BLOCK))
-    own, is_segment = F.pmod(F.xxhash64("line_id"), n_blocks), F.col("is_segment")
 
-    def visits(other: Column) -> Column:
-        def visit(segments: Column, probes: Column) -> Column:
-            roles = (is_segment & (segments == own)).alias("is_indexed"), (probes == own).alias("is_probe")
-            return F.struct(F.xxhash64("key", segments, probes).alias("tile"), *roles)
+def _match_tiles(batches: Iterable[pa.RecordBatch], rule: EditRule) -> Iterator[pa.RecordBatch]:
+    """Within each tile, whose lines come in the order of their places, find each line's earliest similar one."""
+    for tiles in arrays.whole_groups(batches, "tile"):
+        for start, size in zip(*arrays.runs(tiles["tile"].to_numpy())):
+            lines = tiles.slice(start, size)
+            later, earlier, edits = _Tile(lines, rule).earliest_matches()
+            columns = [lines["line_id"].take(later), lines["place"].take(earlier), edits]
+            yield from pa.table(columns, ["line_id", "original", "edits"]).to_batches()
 
-        return F.array_compact(F.array(visit(other, own), F.when(is_segment & (other != own), visit(own, other))))
 
-    all_visits = F.flatten(F.transform(F.sequence(F.lit(0), n_blocks - 1), visits))
-    return entries.select("line_id", "place", "line", "is_segment", F.inline(all_visits))
+class _Tile:
+    """Lines of about one length, numbered in the order of their places.
 
+    A key stands for a substring as long as the tile's shortest segment, and the zone of the line in which it starts.
+    """
 
-def _match_tiles(batches: Iterable[pa.RecordBatch], rule: EditRule) -> Iterator[pa.RecordBatch]:
-    """Within each tile, whose lines come in the order of their places, find each line's earliest similar one."""
-    for tiles in whole_groups(batches, "tile"):
-        starts, sizes = runs(tiles["tile"].to_numpy())
-        chars = np.add.reduceat(pc.binary_length(tiles["line"]).to_numpy().astype(np.int64), starts)
-        for step in slices(chars, CHARS_PER_BLOCK):
-            lines = tiles.slice(starts[step.start], sizes[step].sum())
-            for later, earlier, edits in _earliest_matches(lines, sizes[step], rule):
-                columns = lines["line_id"].take(later), lines["place"].take(earlier), edits.astype(np.int32)
-                yield from pa.table(list(columns), ["line_id", "original", "edits"]).to_batches()
-
-
-def _earliest_matches(lines: pa.Table, tile_sizes: np.ndarray, rule: EditRule) -> Iterator[tuple[np.ndarray, ...]]:
-    texts = Texts.of(lines["line"].to_numpy())
-    allowed, signatures = rule.allowed(texts.lengths), _bigram_signatures(texts)
-    is_segment, is_indexed, is_probe = (lines[name].to_numpy() for name in ("is_segment", "is_indexed", "is_probe"))
-    for may_be_later, may_be_earlier in (is_probe, is_indexed), (is_indexed, ~is_segment):
-        for later, earlier in _ordered_pairs(may_be_later, may_be_earlier, tile_sizes):
-            # An edit takes away at most two bigrams and adds at most two.
-            close = np.bitwise_count(signatures[later] ^ signatures[earlier]) <= 4 * allowed[earlier]
-            later, earlier = later[close], earlier[close]
-            edits = edit_distance.bounded_distances(texts, later, earlier, rule.max_edits)
-            matches = np.flatnonzero(edits <= np.minimum(allowed[later], allowed[earlier]))
-            earliest = matches[starts_run(later[matches])]
-            yield later[earliest], earlier[earliest], edits[earliest]
-
-
-def _ordered_pairs(later: np.ndarray, earlier: np.ndarray, tile_sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Each row marked ``later`` with the rows before it in its tile that are marked ``earlier``, a few at a time."""
-    partners, n_before = np.flatnonzero(earlier), offsets(earlier)[:-1]
-    first_of_tile = np.repeat(n_before[offsets(tile_sizes)[:-1]], tile_sizes)
-    for rows, slots in expand_in_steps(first_of_tile, (n_before - first_of_tile) * later):
-        yield rows, partners[slots]
-
-
-def _bigram_signatures(texts: Texts) -> np.ndarray:
-    """Per line and for each of 64 classes of bigrams, whether it has an odd number of them."""
-    before = np.roll(texts.codes, 1)
-    classes = ((before * np.uint32(65599) + texts.codes) * np.uint32(2654435761)) >> 26
-    return np.bitwise_xor.reduceat(np.uint64(1) << classes.astype(np.uint64), texts.starts)
+    def __init__(self, lines: pa.Table, rule: EditRule):
+        self._lines, self._is_guest = lines["line"].combine_chunks(), lines["is_guest"].to_numpy()
+        self._lengths = lines["length"].to_numpy().astype(np.int64)
+        self._allowed = rule.allowed(self._lengths)
+        self._width = int((self._lengths // (self._allowed + 1)).min())
+        self._zone = 2 * int(self._allowed.max()) + 1
+        n_words = int(self._lengths.max()) // 32 + 1
+        self._signatures = np.concatenate([_trigram_signatures(texts, n_words) for _, texts in in_steps(self._lines)])
+        self._earliest, self._edits = np.arange(len(lines)), np.zeros(len(lines), dtype=np.int32)
+
+    def earliest_matches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The lines that are similar to an earlier one, the earliest such line, and the edits between them."""
+        keys, bounds, owners = self._index()
+        for later, slots in self._hits(keys, owners[bounds[:-1]]):
+            # A key's owners are tried in order and only up to a match, which spares a group of copies most pairs.
+            first, beyond, count = bounds[slots], bounds[slots + 1], 2
+            while len(later):
+                for hit, listed in arrays.expand_in_steps(first, np.minimum(beyond - first, count)):
+                    self._compare(later[hit], owners[listed])
+                first, count = first + count, 4 * count
+                is_open = (first < beyond) & (owners.take(first, mode="clip") < self._earliest[later])
+                later, first, beyond = later[is_open], first[is_open], beyond[is_open]
+        matched = np.flatnonzero(self._earliest < np.arange(len(self._earliest)))
+        return matched, self._earliest[matched], self._edits[matched]
+
+    def _index(self) -> tuple[arrays.HashSet, np.ndarray, np.ndarray]:
+        """The keys of all segments, the bounds of each key's owners, and those owners in ascending order."""
+        keys, owners = map(np.concatenate, zip(*self._segments()))
+        owners = owners[np.argsort(keys, kind="stable")]
+        keys.sort()
+        bounds = np.flatnonzero(np.append(arrays.starts_run(keys), True)).astype(np.int32)
+        keys = keys[bounds[:-1]]
+        return arrays.HashSet(keys), bounds, owners
+
+    def _segments(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The key of each segment for every zone that it can move to, and its line.
+
+        Some unchanged segment has at most as many edits before it as segments, so it moves no further than that.
+        """
+        for rows, texts in in_steps(self._lines):
+            counts = self._allowed[rows] + 1
+            line, number = arrays.expand(np.zeros_like(counts), counts)
+            offset = number * texts.lengths[line] // counts[line]
+            starts = texts.starts[line] + offset
+            hashes = SubstringHashes(texts.codes).of(starts, starts + self._width)
+            first, last = (offset - number) // self._zone, (offset + number) // self._zone
+            segment, zone = arrays.expand(first, last - first + 1)
+            yield hashes[segment] + zone, (rows.start + line[segment]).astype(np.int32)
+
+    def _hits(self, keys: arrays.HashSet, first_owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Lines, and the slots of the keys of earlier lines that they hold, a bounded number at a time."""
+        waiting = []
+        for rows, texts in in_steps(self._lines):
+            counts = texts.lengths - self._width + 1
+            line, starts = arrays.expand(texts.starts, counts)
+            zones = (starts - np.repeat(texts.starts, counts)) // self._zone
+            probes = SubstringHashes(texts.codes).of(starts, starts + self._width) + zones
+            hits, slots = keys.find(probes, in_order=False)
+            later = rows.start + line[hits]
+            waiting.append(_distinct((later * len(first_owners) + slots)[first_owners[slots] < later]))
+            if sum(map(len, waiting)) >= arrays.PAIRS_PER_STEP or rows.stop == len(self._lines):
+                yield np.divmod(np.concatenate(waiting), len(first_owners))
+                waiting = []
+
+    def _compare(self, later: np.ndarray, earlier: np.ndarray) -> None:
+        """Verify the pairs that could improve on a line's match. Two guests meet in the band of the longer one."""
+        in_reach = np.abs(self._lengths[later] - self._lengths[earlier]) <= self._limits(later, earlier)
+        useful = in_reach & (earlier < self._earliest[later]) & ~(self._is_guest[later] & self._is_guest[earlier])
+        later, earlier = np.divmod(_distinct((later * len(self._lines) + earlier)[useful]), len(self._lines))
+        close = np.zeros(len(later), dtype=bool)
+        for step in arrays.slices(self._lengths[later], CHARS_PER_COMPARISON):
+            differing = np.bitwise_count(self._signatures[later[step]] ^ self._signatures[earlier[step]]).sum(axis=1)
+            # An edit takes away at most three trigrams and adds at most three.
+            close[step] = differing <= 6 * self._limits(later[step], earlier[step])
+        later, earlier = later[close], earlier[close]
+        for step in arrays.slices(self._lengths[later], CHARS_PER_COMPARISON):
+            self._verify(later[step], earlier[step])
+
+    def _verify(self, later: np.ndarray, earlier: np.ndarray) -> None:
+        """Note each line's earliest match among pairs that come in ascending order."""
+        numbers, slots = np.unique(np.append(later, earlier), return_inverse=True)
+        texts, limits = Texts.of(self._lines.take(numbers).to_pylist()), self._limits(later, earlier)
+        edits = edit_distance.bounded_distances(texts, *np.split(slots, 2), int(limits.max()))
+        matches = np.flatnonzero((edits <= limits) & (earlier < self._earliest[later]))
+        best = matches[arrays.starts_run(later[matches])]
+        self._earliest[later[best]], self._edits[later[best]] = earlier[best], edits[best]
+
+    def _limits(self, later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        return np.minimum(self._allowed[later], self._allowed[earlier])
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ascending = np.sort(values)
+    return ascending[arrays.starts_run(ascending)]
+
+
+def _trigram_signatures(texts: Texts, n_words: int) -> np.ndarray:
+    """Per line and for each of ``64 * n_words`` classes of trigrams, whether it has an odd number of them."""
+    codes, n_lines, n_classes = texts.codes, len(texts.starts), 64 * n_words
+    hashes = ((codes * np.uint32(65599) + np.roll(codes, 1)) * np.uint32(65599) + np.roll(codes, 2)) * 2654435761
+    cells = (hashes.astype(np.int64) * n_classes >> 32) + np.repeat(np.arange(n_lines) * n_classes, texts.lengths + 1)
+    # The first two trigrams of a line reach into the line before it, and go to a spare cell.
+    cells[texts.starts] = cells[texts.starts + 1] = n_lines * n_classes
+    return np.packbits(np.bincount(cells)[:-1].astype(np.uint8) & 1).view(np.uint64).reshape(n_lines, n_words)

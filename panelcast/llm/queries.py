@@ -44,7 +44,7 @@ def _span_report(rows: DataFrame, spans: Column, base_kinds: Iterable[str]) -> D
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier one within three edits, and what each of those repeats."""
+    """Each document without the lines within one edit per 16 characters of an earlier one, and what each repeats."""
     return remove_repeated_lines(Corpus(spark, data_dir).documents().select("doc_id", "text")).select(
         "doc_id",
         "text",

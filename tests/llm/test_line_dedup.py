@@ -1,5 +1,6 @@
 """Line removal against a comparison of all pairs. All texts are made up."""
 
+import itertools
 import random
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from panelcast.llm import line_dedup, postings
+from panelcast.llm import edit_distance, line_dedup, postings
 from panelcast.llm.edit_distance import bounded_distances
 from panelcast.llm.line_dedup import EditRule, remove_repeated_lines
 from panelcast.llm.texts import Texts
@@ -83,6 +84,45 @@ def test_removals_equal_brute_force(spark, monkeypatch, crowded):
     assert {removal[-1] for *_, removed in found for removal in removed} == {0, 1, 2, 3}
 
 
+@pytest.mark.parametrize("limit", [32, 45, 200])
+@pytest.mark.parametrize("strips_from", [1, 1000])
+def test_distances_beyond_the_band_equal_the_full_table(monkeypatch, limit, strips_from):
+    monkeypatch.setattr(edit_distance, "STRIPS_FROM", strips_from)
+    rng = random.Random(limit)
+    first = ["".join(rng.choices("abcé😀", k=rng.choice([0, 40, 70, 150]))) for _ in range(40)]
+    second = [mutate(rng, text, rng.randint(20, 120), "abcé😀") for text in first[:30]]
+    second += ["#" * shift + text[:-shift] for shift, text in zip(range(28, 38), first[30:])]
+    found = bounded_distances(Texts.of(first + second), np.arange(40), np.arange(40, 80), limit)
+    assert found.tolist() == [min(levenshtein(*pair), limit + 1) for pair in zip(first, second)]
+
+
+def test_long_lines_with_replaced_words_equal_brute_force(spark):
+    rng = random.Random(6)
+    bases = [sentence(rng, count).split() for count in (15, 30, 60, 95)]
+    lines = [
+        " ".join("changed" if rng.random() < share else word for word in base)
+        for base in bases
+        for share in (0.02, 0, 0.04, 0.07, 0.2)
+    ]
+    rows = list(enumerate(lines))
+    found = deduplicated(spark, rows)
+    assert unordered(found) == unordered(brute_force(rows, EditRule()))
+    assert sum(removal[-1] > 3 for *_, removed in found for removal in removed) >= 5
+
+
+def test_the_allowance_grows_with_lines_of_any_length(spark):
+    rng, rows, expected = random.Random(7), [], []
+    for length in (16, 31, 64, 200, 512, 640, 4000):
+        for excess, replaces, step, swap in itertools.product((0, 1), (0, 1), (1, 15), (False, True)):
+            line, edits = "".join(rng.choices("abcdefghijklmnop", k=length)), length // 16 + excess
+            # Each mark costs exactly one edit, since the line has none.
+            places = range(0, edits * step, step)
+            edited = "".join("#" + char[replaces:] if place in places else char for place, char in enumerate(line))
+            expected += [] if excess else [(len(rows) + 1, "", [(0, len(rows), 0, edits)])]
+            rows += enumerate((edited, line) if swap else (line, edited), start=len(rows))
+    assert sorted(row for row in deduplicated(spark, rows) if row[2]) == expected
+
+
 def test_odd_rows(spark):
     long = sentence(random.Random(1), 20_000)
     rows = [
