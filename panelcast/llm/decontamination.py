@@ -9,12 +9,14 @@ window's weight that occurs in items of its length at all. This bound changes no
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from panelcast.llm.hamming import HammingIndex
 from panelcast.llm.tables import store
 from panelcast.llm.texts import Texts, Words, folded_alphabet, in_steps
 
-# A larger benchmark is searched for in parts of about this size, each with weights of its own.
+# A larger benchmark is searched for in parts of about this size. All of them use the weights of the whole.
 CHARS_PER_PART = 2**23
 # The weight of a shingle that at most one item has. It halves each time the number of items doubles, down to 1.
 FULL_WEIGHT = 16
@@ -59,11 +61,12 @@ def with_benchmark_matches(documents: DataFrame, benchmark: DataFrame, rule: Mat
     items = benchmark.select("item_id", text_or_empty().alias("text"))
     n_parts = math.ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) / CHARS_PER_PART)
     marked = documents.withColumn("matches", F.array().cast(MATCHES))
+    weights = documents.sparkSession.sparkContext.broadcast(_Weights.counted(items, rule))
     for part in range(n_parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
         # Writing between parts keeps a task from holding more than one index.
         marked = store(marked, "benchmark-matches") if part else marked
-        marked = marked.withColumn("matches", F.concat("matches", _matches(chosen, rule)))
+        marked = marked.withColumn("matches", F.concat("matches", _matches(chosen, weights, rule)))
     return marked
 
 
@@ -83,17 +86,59 @@ def with_long_lines(benchmark: DataFrame, min_words: int = 8) -> DataFrame:
     return items.unionByName(lines.where(F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+")) >= min_words))
 
 
-def _matches(items: DataFrame, rule: MatchRule) -> Column:
+def _matches(items: DataFrame, weights: Broadcast, rule: MatchRule) -> Column:
     table = items.toArrow()
-    index = items.sparkSession.sparkContext.broadcast(_Benchmark(table["item_id"], table["text"].to_pylist(), rule))
+    part = _Benchmark(table["item_id"], table["text"].to_pylist(), weights.value, rule)
+    index = items.sparkSession.sparkContext.broadcast(part)
 
     @F.arrow_udf(MATCHES)
     def search(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([index.value.search(step) for _, step in in_steps(texts)])
+        return pa.concat_arrays([index.value.search(step, weights.value) for _, step in in_steps(texts)])
 
     return search(text_or_empty())
 
 
+class _Weights(NamedTuple):
+    """The shingles that several items of the whole benchmark have, and their weights. All others weigh in full.
+
+    Each part needs all of them, since a window can also hold text of the items of other parts.
+    """
+
+    shared: arrays.HashSet
+    weights: np.ndarray
+
+    @classmethod
+    def counted(cls, items: DataFrame, rule: MatchRule) -> "_Weights":
+        shingles = items.select("text").mapInArrow(partial(_distinct_shingles, rule=rule), "shingle bigint")
+        table = shingles.groupBy("shingle").count().where(F.col("count") > 1).toArrow().sort_by("shingle")
+        weights = np.maximum(FULL_WEIGHT // table["count"].to_numpy(), 1).astype(np.int8)
+        return cls(arrays.HashSet(table["shingle"].to_numpy()), weights)
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        hits, slots = self.shared.find(shingles)
+        weights = np.full(len(shingles), FULL_WEIGHT, dtype=np.int8)
+        weights[hits] = self.weights[slots]
+        return weights
+
+
+def _distinct_shingles(batches: Iterable[pa.RecordBatch], rule: MatchRule) -> Iterator[pa.RecordBatch]:
+    """Each shingle once for every item that has it."""
+    for batch in batches:
+        for _, texts in in_steps(batch["text"]):
+            words = Words(texts, folded_alphabet())
+            for numbers, width in _by_width(words, rule):
+                owners, places = arrays.expand(words.bounds[numbers], words.per_text[numbers] - width + 1)
+                shingles = words.shingles(width)[places]
+                shingles = shingles[np.lexsort((shingles, owners))]
+                yield pa.record_batch({"shingle": shingles[arrays.starts_run(owners, shingles)]})
+
+
+def _by_width(words: Words, rule: MatchRule) -> list[tuple[np.ndarray, int]]:
+    """The numbers of the items whose shingles have one width, and that width."""
+    widths = np.minimum(words.per_text, rule.width)
+    return [(np.flatnonzero(widths == width), width) for width in set(widths) - {0}]
+
+
 class _Bags(NamedTuple):
     """Several bags of weighted shingles, end to end."""
 
@@ -127,7 +172,7 @@ class _Bags(NamedTuple):
 class _Items:
     """The items that have shingles of one width. Their sizes, like those of windows, are counted in shingles."""
 
-    def __init__(self, words: Words, numbers: np.ndarray, width: int, rule: MatchRule):
+    def __init__(self, words: Words, numbers: np.ndarray, width: int, weights: _Weights, rule: MatchRule):
         self.width, self._numbers, self._threshold = width, numbers, rule.threshold
         self._sizes = words.per_text[numbers] - width + 1
         self._starts = arrays.offsets(self._sizes)[:-1]
@@ -136,9 +181,7 @@ class _Items:
 
         known, slots = np.unique(self._shingles, return_inverse=True)
         self._known = arrays.HashSet(known)
-        n_items = np.bincount(np.unique(slots * len(numbers) + owners) // len(numbers))
-        self._known_weights = np.maximum(FULL_WEIGHT // n_items, 1).astype(np.int8)
-        self._weights = self._known_weights[slots]
+        self._weights = weights.of(self._shingles)
         radix = self._sizes.max() + 1
         sized_slots, self._known_sizes = np.divmod(np.unique(slots * radix + self._sizes[owners]), radix)
         self._known_bounds = arrays.offsets(np.bincount(sized_slots))
@@ -146,12 +189,11 @@ class _Items:
         fingerprints = _simhashes(self._starts, self._sizes, self._shingles, self._weights)
         self._index = HammingIndex(fingerprints, rule.radius)
 
-    def search(self, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
+    def search(self, words: Words, all_weights: _Weights) -> Iterator[tuple[np.ndarray, ...]]:
         """Matches as arrays of the item, the first and last word, the distance and the similarity."""
         shingles = words.shingles(self.width)
         hits, slots = self._known.find(shingles)
-        weights = np.full(len(shingles), FULL_WEIGHT, dtype=np.int8)
-        weights[hits] = self._known_weights[slots]
+        weights = all_weights.of(shingles)
         for starts, sizes in self._open_windows(words, weights, hits, slots):
             for windows, items, distances in self._index.search(_simhashes(starts, sizes, shingles, weights)):
                 fitting = np.flatnonzero(sizes[windows] == self._sizes[items])
@@ -188,16 +230,15 @@ class _Items:
 class _Benchmark:
     """A bounded number of items, ready to be searched for."""
 
-    def __init__(self, item_ids: pa.ChunkedArray, texts: list[str], rule: MatchRule):
+    def __init__(self, item_ids: pa.ChunkedArray, texts: list[str], weights: _Weights, rule: MatchRule):
         words = Words(Texts.of(texts), folded_alphabet())
-        widths = np.minimum(words.per_text, rule.width)
         self._item_ids = item_ids.combine_chunks()
-        self._groups = [_Items(words, np.flatnonzero(widths == width), width, rule) for width in set(widths) - {0}]
+        self._groups = [_Items(words, numbers, width, weights, rule) for numbers, width in _by_width(words, rule)]
 
-    def search(self, texts: Texts) -> pa.ListArray:
+    def search(self, texts: Texts, weights: _Weights) -> pa.ListArray:
         words = Words(texts, folded_alphabet())
         none = (*[np.empty(0, dtype=np.int32)] * 4, np.empty(0))
-        found = [none, *(matches for group in self._groups for matches in group.search(words))]
+        found = [none, *(matches for group in self._groups for matches in group.search(words, weights))]
         item, first, last, distance, similarity = map(np.concatenate, zip(*found))
         text = words.text_of(first)
         order = np.lexsort((first, -similarity, item, text))
