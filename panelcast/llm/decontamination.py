@@ -37,10 +37,13 @@ MATCHES = "array<struct<item_id:bigint,start:int,end:int,distance:int,similarity
 
 @dataclass(frozen=True)
 class MatchRule:
-    """Words per shingle, the most differing bits of 64, and the least weighted Jaccard similarity."""
+    """Words per shingle, the most differing bits of 64, and the least weighted Jaccard similarity.
+
+    At a similarity of 0.75 about 11 bits differ, and more than 23 for about one window in 10,000.
+    """
 
     width: int = 5
-    radius: int = 15
+    radius: int = 23
     threshold: float = 0.75
 
     def __post_init__(self) -> None:
