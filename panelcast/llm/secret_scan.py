@@ -36,8 +36,9 @@ KNOWN_FORMS: dict[str, tuple[str, Callable[[Column], Column]]] = {
 }
 RANDOM = "random"
 
-_NAME_PART = "(?:[A-Z]++(?![a-z])|[A-Z]{0,5}[a-z]++(?:[A-Z]{1,5}[a-z]{2,}+)*+[A-Z]{0,4}+)[0-9]{0,4}+|[0-9]++"
-# Strings that look random and are no secrets: hex digests, UUIDs, integrity hashes, and names or paths of words.
+# Abbreviations compress as badly as keys do. From eight letters of one case on, the tokens tell a word from a key.
+_NAME_PART = "(?:[A-Z]{1,7}+(?![a-z])|[A-Z]{0,5}[a-z]{1,7}+(?:[A-Z]{1,5}[a-z]{2,7}+)*+[A-Z]{0,4}+)[0-9]{0,4}+|[0-9]++"
+# Strings that look random and are no secrets: hex digests, UUIDs, integrity hashes, and names or paths of short words.
 HARMLESS = [
     "(?:0x)?(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})",
     "(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",

@@ -114,3 +114,13 @@ def test_random_strings_are_told_from_digests_and_names(spark):
     found = with_secrets(texts(spark, rows)).collect()
     flagged = {row.text[span.start : span.end] for row in found for span in row.secrets if span.kind == "random"}
     assert flagged <= set(keys) and len(flagged) >= 0.97 * len(keys)
+
+
+def test_random_keys_of_one_case_are_told_from_long_words(spark):
+    # These keys are made up for the test.
+    keys = ["qzkxvjwpfhgtbmnrdcls", "qzkxvjwpfhgt-4821-bmnrdcls", "4821_qzkxvjwpfhgtbmnr_77", "qzkxvjwp-fhgtbmnr-9"]
+    keys += [key.upper() for key in keys] + [keys[0].capitalize(), f"myQ{keys[0]}"]
+    names = ["internationalization", "INTERNATIONALIZATION", "configuration-2024-backup", "MAX_CONNECTION_TIMEOUT_MS"]
+    found = with_secrets(texts(spark, [(n, f"use {value}, thanks") for n, value in enumerate(keys + names)])).collect()
+    flagged = [(span.kind, row.text[span.start : span.end]) for row in found for span in row.secrets]
+    assert sorted(flagged) == sorted(("random", key) for key in keys)
