@@ -13,6 +13,7 @@ from panelcast.plans.panel_job import panel_table
 from panelcast.plans.revisions import StoredSales
 from panelcast.sources import schemas
 from panelcast.sources.buffered_table import BufferedTable
+from panelcast.sources.files import exists
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.scratch import ensure_checkpoint_dir, materialize
 from tests.made_up import moment
@@ -59,6 +60,19 @@ def test_upsert_moves_rows_and_rewrites_only_touched_partitions(spark, table, tm
     assert untouched and set(tmp_path.glob("part=3/*/*")) == untouched
 
 
+def test_changes_are_read_by_column_from_files_that_go_afterwards(spark, table):
+    apply, files = KeyedTable._apply, []
+
+    def watched_apply(self, changes):
+        files.extend(changes.inputFiles())
+        apply(self, changes)
+
+    with mock.patch.object(KeyedTable, "_apply", watched_apply):
+        table.upsert(frame(spark, [(1, 1, 9.0)], SCHEMA))
+    assert contents(table) == [(1, 1, 9.0), (2, 2, 2.0), (3, 3, 3.0)]
+    assert files and not any(exists(spark, name) for name in files)
+
+
 def test_a_stopped_upsert_leaves_the_previous_state_and_a_rerun_completes_it(spark, table):
     before, changes = contents(table), frame(spark, [(1, 2, 9.0)], SCHEMA)
     with stop_at_commit(1), pytest.raises(InterruptedError):
