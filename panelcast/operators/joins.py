@@ -8,6 +8,9 @@ from panelcast.session import shuffle_partitions
 from panelcast.sources.scratch import materialize
 
 FIELD_BYTES = 8
+# A key filter has at most this many words of 64 bits, however many keys it stands for.
+FILTER_WORDS = 2**20
+FILTER_BITS_PER_KEY = 3
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -48,17 +51,42 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
 
 
 class KeySet:
-    """The rows of a stored table of keys, by which a large table without hot keys is divided. Nulls match nothing."""
+    """The rows of a stored table of keys, by which a large table without hot keys is divided. Nulls match nothing.
+
+    Keys too many to broadcast are broadcast as a Bloom filter of bounded size. Only the rows that pass it are
+    shuffled for the exact join. Both tables must give the keys the same types.
+    """
 
     def __init__(self, keys: DataFrame):
         self._names, is_small = keys.columns, fits_broadcast(keys)
         self._keys = F.broadcast(keys) if is_small else keys.hint("merge")
+        self._filter = None
+        if not is_small:
+            words = self._hashed(keys).groupBy("_word").agg(F.bit_or("_bits").alias("_set_bits"))
+            self._filter = F.broadcast(materialize(words, "key-filter"))
 
     def members(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_semi")
+        return self._join(rows if self._filter is None else self._filtered(rows, passes=True), "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_anti")
+        if self._filter is None:
+            return self._join(rows, "left_anti")
+        mistaken = self._join(self._filtered(rows, passes=True), "left_anti")
+        return self._filtered(rows, passes=False).unionByName(mistaken)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """All members and a few other rows. Nothing is shuffled, so keys may be hot."""
+        return self.members(rows) if self._filter is None else self._filtered(rows, passes=True)
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        # A shift takes just the lowest six bits of its distance.
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {58 - 6 * n})))" for n in range(FILTER_BITS_PER_KEY))
+        hashed = rows.withColumn("_hash", F.xxhash64(*self._names))
+        return hashed.withColumns({"_word": F.col("_hash").bitwiseAND(FILTER_WORDS - 1), "_bits": F.expr(bits)})
+
+    def _filtered(self, rows: DataFrame, passes: bool) -> DataFrame:
+        has_bits = F.col("_set_bits").bitwiseAND(F.col("_bits")).eqNullSafe(F.col("_bits"))
+        return self._hashed(rows).join(self._filter, "_word", "left").where(has_bits == passes).select(*rows.columns)
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(self._keys, self._names, how).select(*rows.columns)

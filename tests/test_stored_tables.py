@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from panelcast import Settings
+from panelcast.operators import joins
 from panelcast.operators.features import with_features
 from panelcast.operators.panel import monthly_panel
 from panelcast.plans.month_close import close_month, feature_table
@@ -17,7 +18,7 @@ from panelcast.sources.files import exists
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.scratch import ensure_checkpoint_dir, materialize
 from tests.made_up import moment
-from tests.support import assert_same_rows, column, frame
+from tests.support import assert_same_rows, column, frame, without_broadcasts
 
 SCHEMA = {"id": "bigint", "month": "int", "value": "double"}
 FOUR_MONTHS = Settings(last_block=3)
@@ -73,6 +74,27 @@ def test_changes_are_read_by_column_from_files_that_go_afterwards(spark, table):
     assert files and not any(exists(spark, name) for name in files)
 
 
+@pytest.mark.parametrize(("n_words", "most_candidates"), [(1, 5_001), (64, 150)])
+def test_many_keys_divide_a_table_exactly_and_shuffle_little_of_it(spark, monkeypatch, n_words, most_candidates):
+    monkeypatch.setattr(joins, "FILTER_WORDS", n_words)
+    ids, wanted = [None, *range(5_000)], list(range(0, 5_000, 50))
+    rows, keys = (frame(spark, [(key,) for key in values], {"id": "bigint"}) for values in (ids, [None, 0, *wanted]))
+    with without_broadcasts(spark):
+        changed = joins.KeySet(keys)
+        assert column(changed.members(rows), "id") == wanted
+        assert column(changed.others(rows), "id") == [key for key in ids if key not in wanted]
+        assert changed.candidates(rows).count() <= most_candidates
+
+
+def test_many_revisions_move_and_withdraw_records(spark, tmp_path):
+    stored = StoredSales(spark, str(tmp_path))
+    stored.store(frame(spark, [(row_id, None, row_id, 1, 1, 5.0, 1.0) for row_id in range(3)], schemas.SALES))
+    revisions = [revision(1, 1, 0, None), revision(2, 2, 0, (7, 1, 1, 6.0, 1.0))]
+    with without_broadcasts(spark):
+        stored.merge(frame(spark, revisions, schemas.REVISIONS))
+    assert column(stored.read(), "date_block_num", "row_id") == [0, 7]
+
+
 def test_a_stopped_upsert_leaves_the_previous_state_and_a_rerun_completes_it(spark, table):
     before, changes = contents(table), frame(spark, [(1, 2, 9.0)], SCHEMA)
     with stop_at_commit(1), pytest.raises(InterruptedError):
