@@ -8,10 +8,10 @@ import pytest
 from panelcast import Settings
 from panelcast.operators import joins
 from panelcast.operators.features import with_features
-from panelcast.operators.panel import monthly_panel
+from panelcast.operators.panel import monthly_panel, monthly_totals
 from panelcast.plans.month_close import close_month, feature_table
 from panelcast.plans.panel_job import panel_table
-from panelcast.plans.revisions import StoredSales
+from panelcast.plans.revisions import StoredSales, refresh_panel
 from panelcast.sources import schemas
 from panelcast.sources.buffered_table import BufferedTable
 from panelcast.sources.files import exists
@@ -154,6 +154,18 @@ def test_sales_and_panel_agree_after_a_stop_between_their_updates(spark, tmp_pat
     assert_same_rows(panel.read(), monthly_panel(stored.read(), targets, FOUR_MONTHS))
 
 
+def test_a_large_refresh_sums_only_the_records_of_touched_months(spark, tmp_path):
+    targets = frame(spark, [(1, 1, 1)], schemas.TARGETS)
+    sales = frame(spark, [(row_id, None, 0, 1, row_id % 50, 5.0, 1.0) for row_id in range(100)], schemas.SALES)
+    revisions = frame(spark, [revision(1, 1, 0, (0, 1, 1, 5.0, 3.0))], schemas.REVISIONS)
+    panel = panel_table(spark, str(tmp_path))
+    panel.replace(monthly_panel(sales, targets, FOUR_MONTHS))
+    with without_broadcasts(spark), mock.patch("panelcast.plans.revisions.monthly_totals", wraps=monthly_totals) as add:
+        refresh_panel(panel, sales, revisions, targets, FOUR_MONTHS)
+    assert add.call_args.args[0].count() == 2
+    assert column(panel.read(), "item_cnt", "date_block_num") == [4, 0, 0, 0]
+
+
 def test_closing_a_month_equals_a_rebuild_and_can_be_repeated(spark, tmp_path):
     targets = frame(spark, [(1, 1, 1), (2, 1, 2), (3, 1, 3)], schemas.TARGETS)
     history = [(block, 1, item, 5.0, block + 1.0) for block in range(3) for item in (1, 2, 3)]
