@@ -104,6 +104,12 @@ def test_a_stopped_upsert_leaves_the_previous_state_and_a_rerun_completes_it(spa
     assert contents(table) == [(1, 2, 9.0), *before[1:]]
 
 
+def test_a_few_partitions_are_written_without_a_sort(spark, table):
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert table.location in plan and "Sort" not in plan
+
+
 def test_a_half_replaced_table_cannot_be_read(spark, table):
     with stop_at_commit(1), pytest.raises(InterruptedError):
         table.replace(frame(spark, [(5, 5, 5.0)], SCHEMA))
