@@ -194,3 +194,38 @@ def test_the_screen_keeps_both_lines_of_every_similar_pair(rule):
             columns = {"line_id": [0, 1], "line": pair, "length": list(map(len, pair))}
             batch = pa.record_batch({**columns, "is_visitor": [False, rng.random() < 0.5]})
             assert sum(map(len, line_screen._screen([batch], rule.chars_per_edit, rule.allowed))) == 2, pair
+
+
+@pytest.mark.parametrize("few_edits", [3, 256])
+@pytest.mark.parametrize("limit", [0, 1, 7, 40])
+def test_distances_of_candidates_equal_the_full_table(monkeypatch, limit, few_edits):
+    monkeypatch.setattr(edit_distance, "FEW_EDITS", few_edits)
+    monkeypatch.setattr(edit_distance, "COLUMNS_PER_BAND", 5)
+    rng, lines = random.Random(limit), []
+    for alphabet in ["ab", "abcdefgh é😀"] * 40:
+        line = "".join(rng.choices(alphabet, k=rng.choice([0, 3, 20, 130])))
+        lines += [line, mutate(rng, line, rng.randint(0, 2 * limit + 3), alphabet)]
+    expected = [min(levenshtein(*pair), limit + 1) for pair in zip(lines[::2], lines[1::2])]
+    first = np.arange(0, len(lines), 2)
+    assert edit_distance.candidate_distances(Texts.of(lines), first, first + 1, limit).tolist() == expected
+    for *pair, distance in zip(lines[::2], lines[1::2], expected):
+        shorter, longer = (Texts.of([line]).codes[:-1] for line in sorted(pair, key=len))
+        if len(longer) - len(shorter) <= limit:
+            assert min(edit_distance._distance(longer, shorter, limit), limit + 1) == distance
+
+
+def test_a_tile_verifies_a_pair_once_and_without_a_table(monkeypatch):
+    rng, verify, pairs = random.Random(3), line_dedup._Tile._verify, []
+    shared = "".join(rng.choices("abcdefgh ", k=600))
+    lines = [shared[: 40 * number] + "XY" * 20 + shared[40 * number + 40 :] for number in range(14)]
+    lines.append("!" + lines[9][1:])
+
+    def watched_verify(tile, later, earlier):
+        pairs.extend(zip(later.tolist(), earlier.tolist()))
+        verify(tile, later, earlier)
+
+    monkeypatch.setattr(line_dedup._Tile, "_verify", watched_verify)
+    monkeypatch.setattr(edit_distance, "bounded_distances", None)
+    tile = line_dedup._Tile(pa.table({"line": lines, "length": [600] * 15, "is_guest": [False] * 15}), EditRule())
+    assert [found.tolist() for found in tile.earliest_matches()] == [[14], [9], [1]]
+    assert len(pairs) == len(set(pairs)) > 14
