@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.joins import join_lookup
 from panelcast.operators.ranking import exact_quantiles, with_position
 from panelcast.operators.splits import with_folds
+from panelcast.sources.scratch import materialize_in_parts
 from tests.support import assert_same_rows, plan_of, session_options, without_broadcasts
 
 N_ROWS = 30_000
@@ -80,3 +81,10 @@ def test_folds_of_one_dominant_class_are_cut_in_many_tasks(spark):
     columns = [F.col("id").alias("row_id"), F.lit(1.0).alias("item_cnt_day"), F.lit("train").alias("split")]
     with session_options(spark, KEEP_PARTITIONS):
         assert largest_task_share(with_folds(spark.range(N_ROWS).select(columns))) < 0.3
+
+
+def test_a_dominant_part_of_a_stored_table_is_read_by_many_tasks(spark):
+    part = F.when(F.col("id") < 100, "few").otherwise("most")
+    parted = spark.range(800_000, numPartitions=1).withColumn("part", part)
+    with session_options(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        assert largest_task_share(materialize_in_parts(parted, "parts", "part").select("id")) < 0.4
