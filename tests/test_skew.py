@@ -1,13 +1,16 @@
 """Hot keys are spread over tasks without changing any result."""
 
+import time
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from panelcast.execution import concurrently
 from panelcast.operators.joins import join_lookup
 from panelcast.operators.ranking import exact_quantiles, with_position
 from panelcast.operators.splits import with_folds
-from panelcast.sources.scratch import materialize_in_parts
+from panelcast.sources.scratch import materialize_in_parts, open_parts
 from tests.support import assert_same_rows, plan_of, session_options, without_broadcasts
 
 N_ROWS = 30_000
@@ -88,3 +91,13 @@ def test_a_dominant_part_of_a_stored_table_is_read_by_many_tasks(spark):
     parted = spark.range(800_000, numPartitions=1).withColumn("part", part)
     with session_options(spark, {"spark.sql.files.minPartitionNum": "8"}):
         assert largest_task_share(materialize_in_parts(parted, "parts", "part").select("id")) < 0.4
+
+
+def test_a_write_that_ends_leaves_the_option_of_another_in_place(spark):
+    def option_at_the_end(start: float) -> str:
+        time.sleep(start)
+        with open_parts(spark):
+            time.sleep(0.4)
+            return spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+
+    assert concurrently(spark, option_at_the_end, [0, 0.2]) == ["5", "5"]
